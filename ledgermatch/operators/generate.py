@@ -141,3 +141,21 @@ def check_generated_shape(spark: SparkSession, count: int, seed: int = DEFAULT_S
         ),
     )
     return rows.select("n", F.explode(F.array_compact(rules)).alias("rule"))
+
+
+def write_test_ledgers(invoices: DataFrame, payments: DataFrame, path: str) -> tuple[str, str]:
+    """Write generated ledgers as CSV datasets with their headers.
+
+    Returns the invoices and payments folder paths.  Generated values hold
+    no commas, quotes or nulls, so Spark's CSV writer renders them as the
+    upload format expects.
+    """
+    paths = (f"{path}/invoices", f"{path}/payments")
+    for df, target in zip((invoices, payments), paths):
+        df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(target)
+    return paths
+
+
+def read_test_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV dataset written by :func:`write_test_ledgers` with a fixed schema."""
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)

@@ -190,3 +190,28 @@ def currency_disagreements(invoices: DataFrame, payments: DataFrame) -> DataFram
     return _with_invoice(invoices, payments, "currency").filter(
         F.col("currency") != F.col("invoice_currency")
     ).select("load_id", "payment_id", "invoice_id", "amount", "currency", "invoice_currency")
+
+
+def disagreement_counts(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Two rows: payments whose invoice differs in amount, and in currency.
+
+    Each test stands alone, so a payment wrong in both counts in both rows.
+    One join and one pass: both counts are conditional counts of the same
+    paired rows.
+    """
+    inv = invoices.select(
+        "load_id", "invoice_id", F.col("amount").alias("invoice_amount"), F.col("currency").alias("invoice_currency")
+    )
+    paired = payments.join(inv, ["load_id", "invoice_id"], "inner")
+    counts = paired.agg(
+        F.count_if(F.col("amount") != F.col("invoice_amount")).alias("amount"),
+        F.count_if(F.col("currency") != F.col("invoice_currency")).alias("currency"),
+    )
+    return counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("amount").alias("test"), F.col("amount").alias("payments")),
+                F.struct(F.lit("currency").alias("test"), F.col("currency").alias("payments")),
+            )
+        ).alias("t")
+    ).select("t.test", "t.payments")

@@ -53,17 +53,27 @@ def write_per_load(loads: DataFrame, lines: DataFrame, header: str, order: list[
     )
 
 
-def read_per_load(spark: SparkSession, path: str, header: str) -> DataFrame:
-    """Data lines of per-load documents: load_id, line (headers dropped)."""
-    written = spark.read.text(path)
-    if "load_id" not in written.columns:
-        # No load had a document: the write produced no load folders.
-        written = written.withColumn("load_id", F.lit(None).cast("bigint")).filter(F.lit(False))
-    return (
-        written
-        .filter(F.col("value") != header)
-        .select(F.col("load_id").cast("bigint").alias("load_id"), F.col("value").alias("line"))
+def read_per_load(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
+    """Records of per-load documents: load_id and the text fields, header dropped.
+
+    Parsed as CSV with multi-line records, so a quoted field holding a line
+    break stays one record.  An empty field reads as null.
+    """
+    schema = ", ".join(f"{f} string" for f in fields)
+    records = (
+        spark.read.schema(schema)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(path)
     )
+    if "load_id" not in records.columns:
+        # No load had a document: the write produced no load folders.
+        records = records.withColumn("load_id", F.lit(None).cast("bigint")).filter(F.lit(False))
+    is_header = F.lit(True)
+    for f in fields:
+        is_header = is_header & F.col(f).eqNullSafe(F.lit(f))
+    return records.filter(~is_header).select(F.col("load_id").cast("bigint").alias("load_id"), *fields)
 
 
 def export_exceptions(loads: DataFrame, exceptions: DataFrame, path: str) -> None:
@@ -78,7 +88,7 @@ def export_exceptions(loads: DataFrame, exceptions: DataFrame, path: str) -> Non
 
 def exported_counts(spark: SparkSession, loads: DataFrame, path: str) -> DataFrame:
     """Per load: data lines found in its written export (0 for header-only)."""
-    counts = read_per_load(spark, path, EXPORT_HEADER).groupBy("load_id").agg(
+    counts = read_per_load(spark, path, EXPORT_FIELDS).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("exported_rows")
     )
     return loads.join(counts, "load_id", "left").select(
@@ -88,11 +98,7 @@ def exported_counts(spark: SparkSession, loads: DataFrame, path: str) -> DataFra
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Parse an exception export back into its thirteen text fields plus load_id."""
-    schema = ", ".join(f"{name} string" for name in EXPORT_FIELDS)
-    parsed = read_per_load(spark, path, EXPORT_HEADER).select(
-        "load_id", F.from_csv("line", schema, {"quote": '"', "escape": '"'}).alias("r")
-    )
-    return parsed.select("load_id", "r.*")
+    return read_per_load(spark, path, EXPORT_FIELDS)
 
 
 DATASET_LAYOUT = {
@@ -110,23 +116,21 @@ def write_datasets(loads: DataFrame, invoices: DataFrame, payments: DataFrame, p
 
 
 def read_datasets(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines written by :func:`write_datasets`: load_id, dataset, record_id, csv_line.
+    """Records written by :func:`write_datasets`: load_id, dataset, record_id, csv_line.
 
-    The record ID is the first field, unquoted; an empty field is the empty ID.
+    The record ID is the first field; an empty field is the empty ID.  The
+    line is rendered again from the parsed text fields, which reproduces
+    the written line exactly.
     """
     frames = []
     for name, (_, fields) in DATASET_LAYOUT.items():
-        first = fields[0]
-        schema = ", ".join(f"{f} string" for f in fields)
-        lines = read_per_load(spark, f"{path}/{name}", EXPECTED_HEADERS[name])
+        records = read_per_load(spark, f"{path}/{name}", fields)
         frames.append(
-            lines.select(
+            records.select(
                 "load_id",
                 F.lit(name).alias("dataset"),
-                F.coalesce(
-                    F.from_csv("line", schema, {"quote": '"', "escape": '"'})[first], F.lit("")
-                ).alias("record_id"),
-                F.col("line").alias("csv_line"),
+                F.coalesce(F.col(fields[0]), F.lit("")).alias("record_id"),
+                csv_line(records, fields).alias("csv_line"),
             )
         )
     return frames[0].unionByName(frames[1])

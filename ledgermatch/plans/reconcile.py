@@ -11,6 +11,7 @@ from ledgermatch.operators import match, report, totals
 from ledgermatch.plans import exports
 from ledgermatch.plans.load import LoadOutcome, StoredRun, load_and_verify, reload_tables
 from ledgermatch.plans.pipeline import Reconciliation
+from ledgermatch.schema import EXPORT_FIELDS
 from ledgermatch.sources.landing import Landing
 from ledgermatch.sources.snapshots import SnapshotStore
 
@@ -49,7 +50,7 @@ def reconcile_report(spark: SparkSession, landing: Landing, store: SnapshotStore
     path = store.path(export_run, "exceptions")
     exports.export_exceptions(run.loads(), rec.exceptions(), path)
     store.commit(export_run, "report_export")
-    counted = exports.read_per_load(spark, path, exports.EXPORT_HEADER).count()
+    counted = exports.read_per_load(spark, path, EXPORT_FIELDS).count()
     return ReportOutcome(summary, path, counted)
 
 
