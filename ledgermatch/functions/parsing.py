@@ -35,8 +35,8 @@ def strict_date(text: Column) -> Column:
             F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)),
         )
     )
-    parsed = F.try_to_date(dashed, "yyyy-MM-dd")
-    return F.when(dashed.substr(1, 4) != F.lit("0000"), parsed)
+    # Both forms start with the four-digit year.
+    return F.when(text.substr(1, 4) != F.lit("0000"), F.try_to_date(dashed, "yyyy-MM-dd"))
 
 
 def date_is_bad(text: Column) -> Column:

@@ -17,16 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.parsing import (
-    amount_is_bad,
-    any_missing,
-    currency_is_bad,
-    date_is_bad,
-    money,
-    raw_money,
-    stored_currency,
-    strict_date,
-)
+from ledgermatch.functions.parsing import any_missing, money, stored_currency, strict_date
+from ledgermatch.schema import RAW_MONEY
 from ledgermatch.sources.landing import Landing
 
 
@@ -61,28 +53,42 @@ def dataset_files(landing: Landing, spec: DatasetSpec) -> DataFrame:
     return landing.files.filter(F.col("dataset") == spec.name).select("file_id", "load_id")
 
 
-def typed_lines(landing: Landing, spec: DatasetSpec) -> DataFrame:
-    """Distinct lines of every file of the dataset, with parsed fields and rule flags.
+def typed_lines(landing: Landing, spec: DatasetSpec, distinct: bool = True) -> DataFrame:
+    """Lines of every file of the dataset, with parsed fields and rule flags.
 
     Columns: load_id, file_id, line_no, n_fields, the raw text fields, the
     parsed ``*_value`` fields, ``raw_amount`` and the flags short_line,
-    bad_date, bad_amount, bad_currency.
+    bad_date, bad_amount, bad_currency.  With ``distinct=False`` stored
+    copies are kept, which is enough for questions that copies cannot
+    change (does any line break a rule?) and saves the deduplicating shuffle.
     """
-    lines = distinct_lines(_rows(landing, spec)).join(dataset_files(landing, spec), "file_id")
+    rows = _rows(landing, spec)
+    if distinct:
+        rows = distinct_lines(rows)
+    lines = rows.join(dataset_files(landing, spec), "file_id")
     raw = [F.col(c) for c in spec.fields]
-    bad_date = F.lit(False)
-    for field in spec.date_fields:
-        bad_date = bad_date | date_is_bad(F.col(field))
-    return lines.select(
+    # Parse each field once; the flags below read the parsed columns, so the
+    # regular expressions and date parsing are not repeated in the plan.
+    parsed = lines.select(
         "load_id", "file_id", "line_no", "n_fields", *spec.fields,
         *[strict_date(F.col(c)).alias(f"{c}_value") for c in spec.date_fields],
         money(F.col("amount")).alias("amount_value"),
-        raw_money(F.col("amount")).alias("raw_amount"),
         stored_currency(F.col("currency")).alias("currency_value"),
         any_missing(F.col("n_fields"), raw).alias("short_line"),
+    )
+    bad_date = F.lit(False)
+    for field in spec.date_fields:
+        bad_date = bad_date | (F.col(field).isNotNull() & F.col(f"{field}_value").isNull())
+    return parsed.select(
+        "load_id", "file_id", "line_no", "n_fields", *spec.fields,
+        *[f"{c}_value" for c in spec.date_fields],
+        "amount_value",
+        F.when(F.col("amount_value").isNotNull(), F.col("amount").try_cast(RAW_MONEY)).alias("raw_amount"),
+        "currency_value",
+        "short_line",
         bad_date.alias("bad_date"),
-        amount_is_bad(F.col("amount")).alias("bad_amount"),
-        currency_is_bad(F.col("currency")).alias("bad_currency"),
+        (F.col("amount").isNotNull() & F.col("amount_value").isNull()).alias("bad_amount"),
+        (F.col("currency").isNotNull() & F.col("currency_value").isNull()).alias("bad_currency"),
     )
 
 
@@ -96,9 +102,22 @@ def key_counts(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def repeated_keys(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """(file_id, key, lines) for every key on two or more lines of one file."""
-    return key_counts(lines, spec).filter(F.col("lines") > 1)
+def repeated_keys(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """(file_id, key) of every key found on two or more distinct lines of one file.
+
+    Copies of a line share its line number, so a key is repeated exactly
+    when its smallest and largest line numbers differ.  This works on raw
+    rows, copies included, with fixed-size partial aggregation buffers, and
+    a hot key collapses to one row per map task before the shuffle.
+    ``load_id`` is carried along when present (it depends on the file).
+    """
+    keys = (["load_id"] if "load_id" in rows.columns else []) + ["file_id", spec.key]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .filter(F.col("first_line") != F.col("last_line"))
+        .select(*keys)
+    )
 
 
 def flag_repeated_key(lines: DataFrame, spec: DatasetSpec) -> DataFrame:

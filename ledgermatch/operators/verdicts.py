@@ -84,17 +84,23 @@ class LoadJudgement:
         )
 
     def line_rules(self) -> DataFrame:
-        """Per load: which line-level rules any of its lines break."""
+        """Per load: which line-level rules any of its lines break.
+
+        Copies cannot change whether any line breaks a rule, so the stored
+        rows are checked as they are, without deduplicating them first.
+        """
         cols = ["load_id", "short_line", "bad_date", "bad_amount", "bad_currency"]
-        flags = self.invoice_lines.select(*cols).unionByName(self.payment_lines.select(*cols))
+        inv = typed_lines(self.landing, INVOICES, distinct=False).select(*cols)
+        pay = typed_lines(self.landing, PAYMENTS, distinct=False).select(*cols)
+        flags = inv.unionByName(pay)
         return flags.groupBy("load_id").agg(
             *[F.bool_or(c).alias(c) for c in cols[1:]]
         )
 
     def repeat_loads(self) -> DataFrame:
-        """Loads with a key repeated within one of their files."""
-        inv = repeated_keys(self.invoice_lines, INVOICES).select("load_id")
-        pay = repeated_keys(self.payment_lines, PAYMENTS).select("load_id")
+        """Loads with a key repeated within one of their files (checked on stored rows)."""
+        inv = repeated_keys(typed_lines(self.landing, INVOICES, distinct=False), INVOICES).select("load_id")
+        pay = repeated_keys(typed_lines(self.landing, PAYMENTS, distinct=False), PAYMENTS).select("load_id")
         return inv.unionByName(pay).distinct().withColumn("repeated_key", F.lit(True))
 
     def verdicts(self) -> DataFrame:

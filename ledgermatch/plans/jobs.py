@@ -26,8 +26,11 @@ def _store(spark: SparkSession, data_dir: str) -> SnapshotStore:
     return SnapshotStore(spark, state_root(spark, data_dir))
 
 
-def _judge(spark: SparkSession, data_dir: str) -> LoadJudgement:
-    return LoadJudgement(read_landing(spark, data_dir))
+def _judge(spark: SparkSession, data_dir: str, frozen: bool = False) -> LoadJudgement:
+    judge = LoadJudgement(read_landing(spark, data_dir))
+    if frozen:
+        judge.freeze_verdicts()
+    return judge
 
 
 def _rec(spark: SparkSession, data_dir: str) -> Reconciliation:
@@ -120,12 +123,12 @@ def scan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed invoice records of every accepted load."""
-    return _judge(spark, data_dir).accepted_invoices()
+    return _judge(spark, data_dir, frozen=True).accepted_invoices()
 
 
 def accepted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed payment records of every accepted load."""
-    return _judge(spark, data_dir).accepted_payments()
+    return _judge(spark, data_dir, frozen=True).accepted_payments()
 
 
 # -- matching ---------------------------------------------------------------

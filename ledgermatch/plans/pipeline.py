@@ -32,7 +32,14 @@ class Reconciliation:
 
     @classmethod
     def from_landing(cls, landing: Landing) -> "Reconciliation":
+        """Judge every load first (one job, checkpointed), then plan on accepted records.
+
+        The verdicts have one row per load; checkpointing them runs every
+        rule once and cuts their lineage out of the record plans, so the
+        records only join a small, materialised table of accepted loads.
+        """
         judge = LoadJudgement(landing)
+        judge.freeze_verdicts()
         return cls(judge.accepted_invoices(), judge.accepted_payments(), judge.accepted_loads(), judge)
 
     @cached_property

@@ -37,13 +37,18 @@ class Landing:
     payment_rows: DataFrame
 
 
+def table_schema(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in columns)
+
+
 def read_table(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read one parquet table, keeping only ``columns`` with their fixed types.
+    """Read one parquet table with its declared column types.
 
-    A missing path raises ``FileNotFoundError`` naming it.
+    Declaring the schema skips the job that would read file footers to
+    infer it.  A missing path raises ``FileNotFoundError`` naming it.
     """
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(table_schema(columns)).parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             raise FileNotFoundError(f"No such input: {path}") from error

@@ -43,9 +43,9 @@ class SnapshotStore:
 
     def commit(self, run_id: str, kind: str) -> None:
         """Make a run visible to readers of ``kind``."""
-        row = self.spark.createDataFrame(
-            [(run_id, kind)], "run_id string, kind string"
-        ).withColumn("committed_at", F.current_timestamp())
+        row = self.spark.range(1).select(
+            F.lit(run_id).alias("run_id"), F.lit(kind).alias("kind"), F.current_timestamp().alias("committed_at")
+        )
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def latest(self, kind: str) -> str | None:
