@@ -297,3 +297,37 @@ def write_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_datasets(spark, path)
 
 
+
+
+# -- streaming ------------------------------------------------------------------
+
+def _streamed(spark: SparkSession, data_dir: str):
+    from ledgermatch.streaming.ingest import LandingStream, new_stream_root
+
+    stream = LandingStream(spark, new_stream_root(state_root(spark, data_dir)))
+    stream.run_available({
+        "files": f"{data_dir}/source_files.parquet*",
+        "invoices": f"{data_dir}/invoice_rows.parquet*",
+        "payments": f"{data_dir}/payment_rows.parquet*",
+    })
+    stream.finish()
+    return stream
+
+
+def stream_ingest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing tables in; control totals of every accepted load."""
+    stream = _streamed(spark, data_dir)
+    accepted = stream.load_versions().filter("accepted").select("load_id")
+    return stream.controls().join(accepted, "load_id", "left_semi")
+
+
+def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing tables in; zero-filled status counts per accepted load."""
+    stream = _streamed(spark, data_dir)
+    accepted = stream.load_versions().filter("accepted").select("load_id")
+    return stream.status_counts().join(accepted, "load_id", "left_semi")
+
+
+def stream_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing tables in; every exception of every complete, accepted load, once."""
+    return _streamed(spark, data_dir).exceptions()

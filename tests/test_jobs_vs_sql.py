@@ -51,6 +51,9 @@ CASES = {
     "results_to_csv_lines": sql.RESULT_LINES_SQL,
     "write_dataset_csv": sql.DATASET_LINES_SQL,
     "run_end_to_end": sql.RESULT_DETAILS_SQL,
+    "stream_ingest_loads": sql.CONTROL_TOTALS_SQL,
+    "stream_status_counts": sql.STATUS_COUNTS_SQL,
+    "stream_exceptions": sql.EXCEPTIONS_SQL,
 }
 
 
