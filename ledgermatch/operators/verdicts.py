@@ -17,10 +17,10 @@ from ledgermatch.operators.lines import (
     DatasetSpec,
     distinct_lines,
     flag_repeated_key,
-    repeated_keys,
     typed_lines,
 )
 from ledgermatch.schema import EXPECTED_HEADERS
+from ledgermatch.session import materialize
 from ledgermatch.sources.landing import Landing
 
 
@@ -60,13 +60,14 @@ class LoadJudgement:
         self._verdicts: DataFrame | None = None
 
     def freeze_verdicts(self) -> DataFrame:
-        """Compute the verdicts once and checkpoint them to the shared folder.
+        """Compute the verdicts once and keep them as a table in the shared folder.
 
-        The checkpoint has one row per load and cuts the lineage, so the
-        later writes of accepted records do not recompute every rule.
+        The table has one row per load and cuts the lineage, so later plans
+        do not recompute every rule, and its file size lets the planner
+        broadcast it to the line tables when, and only when, it is small.
         """
         if self._verdicts is None:
-            self._verdicts = self.verdicts().checkpoint(eager=True)
+            self._verdicts = materialize(self.verdicts(), "verdicts")
         return self._verdicts
 
     def lines(self, spec: DatasetSpec) -> DataFrame:
@@ -84,32 +85,33 @@ class LoadJudgement:
         )
 
     def line_rules(self) -> DataFrame:
-        """Per load: which line-level rules any of its lines break.
+        """Per load: which line-level rules any of its lines break, key repeats included.
 
-        Copies cannot change whether any line breaks a rule, so the stored
-        rows are checked as they are, without deduplicating them first.
+        One scan of each table and one aggregation: rows are grouped by
+        (load, file, key) keeping the first and last line number and whether
+        any row breaks each rule, then folded per load.  Copies cannot change
+        any of these, so the stored rows are used as they are, and partial
+        aggregation collapses a hot key before the shuffle.
         """
-        cols = ["load_id", "short_line", "bad_date", "bad_amount", "bad_currency"]
-        inv = typed_lines(self.landing, INVOICES, distinct=False).select(*cols)
-        pay = typed_lines(self.landing, PAYMENTS, distinct=False).select(*cols)
-        flags = inv.unionByName(pay)
-        return flags.groupBy("load_id").agg(
-            *[F.bool_or(c).alias(c) for c in cols[1:]]
-        )
-
-    def repeat_loads(self) -> DataFrame:
-        """Loads with a key repeated within one of their files (checked on stored rows)."""
-        inv = repeated_keys(typed_lines(self.landing, INVOICES, distinct=False), INVOICES).select("load_id")
-        pay = repeated_keys(typed_lines(self.landing, PAYMENTS, distinct=False), PAYMENTS).select("load_id")
-        return inv.unionByName(pay).distinct().withColumn("repeated_key", F.lit(True))
+        flags = ["short_line", "bad_date", "bad_amount", "bad_currency"]
+        per_key = []
+        for spec in (INVOICES, PAYMENTS):
+            rows = typed_lines(self.landing, spec, distinct=False)
+            per_key.append(
+                rows.groupBy("load_id", "file_id", F.col(spec.key).alias("key"))
+                .agg(
+                    (F.min("line_no") != F.max("line_no")).alias("repeated_key"),
+                    *[F.bool_or(c).alias(c) for c in flags],
+                )
+            )
+        keys = per_key[0].unionByName(per_key[1])
+        return keys.groupBy("load_id").agg(*[F.bool_or(c).alias(c) for c in flags + ["repeated_key"]])
 
     def verdicts(self) -> DataFrame:
         """One row per load: load_id, accepted, reasons (sorted rule codes)."""
         if self._verdicts is not None:
             return self._verdicts
-        joined = self.file_rules().join(self.line_rules(), "load_id", "left").join(
-            self.repeat_loads(), "load_id", "left"
-        )
+        joined = self.file_rules().join(self.line_rules(), "load_id", "left")
         reasons = _reasons(
             {
                 "bad_amount": _flag("bad_amount"),
@@ -130,9 +132,27 @@ class LoadJudgement:
     def accepted_loads(self) -> DataFrame:
         return self.verdicts().filter("accepted").select("load_id")
 
+    def restricted(self, loads: DataFrame) -> Landing:
+        """The landing tables cut down to the files of ``loads`` before any shuffle.
+
+        Rows are semi-joined on their file, so deduplication and parsing only
+        ever see the lines that are asked for.
+        """
+        files = self.landing.files.join(loads, "load_id", "left_semi")
+        ids = files.select("file_id")
+        return Landing(
+            files=files,
+            invoice_rows=self.landing.invoice_rows.join(ids, "file_id", "left_semi"),
+            payment_rows=self.landing.payment_rows.join(ids, "file_id", "left_semi"),
+        )
+
     def rejected_loads(self) -> DataFrame:
         return self.verdicts().filter(~F.col("accepted"))
 
+    def lines_of(self, loads: DataFrame, spec: DatasetSpec) -> DataFrame:
+        """Distinct typed lines of the given loads (deduplicated first, then selected)."""
+        return self.lines(spec).join(loads, "load_id", "left_semi")
+
     # -- records ----------------------------------------------------------
     def accepted_invoices(self) -> DataFrame:
         """Typed invoice records of accepted loads, as they are stored."""
@@ -177,9 +197,13 @@ class LoadJudgement:
         )
 
     # -- line level -------------------------------------------------------
-    def flagged_lines(self, spec: DatasetSpec) -> DataFrame:
-        """Distinct lines with all five line-level flags and their sorted codes."""
-        lines = flag_repeated_key(self.lines(spec), spec)
+    def flagged_lines(self, spec: DatasetSpec, loads: DataFrame | None = None) -> DataFrame:
+        """Distinct lines with all five line-level flags and their sorted codes.
+
+        With ``loads``, only the lines of those loads are read and checked.
+        """
+        lines = self.lines(spec) if loads is None else typed_lines(self.restricted(loads), spec)
+        lines = flag_repeated_key(lines, spec)
         reasons = _reasons(
             {code: F.col(code) for code in ("bad_amount", "bad_currency", "bad_date", "repeated_key", "short_line")}
         )
@@ -189,8 +213,8 @@ class LoadJudgement:
 
     def quarantined_lines(self) -> DataFrame:
         """Every distinct line of every rejected load, tagged with its line-level codes."""
-        lines = self.flagged_lines(INVOICES).unionByName(self.flagged_lines(PAYMENTS))
-        return lines.join(self.rejected_loads().select("load_id"), "load_id", "left_semi")
+        rejected = self.rejected_loads().select("load_id")
+        return self.flagged_lines(INVOICES, rejected).unionByName(self.flagged_lines(PAYMENTS, rejected))
 
     def file_report(self) -> DataFrame:
         """Per uploaded file: header verdict, stored rows, distinct lines, copies and bad lines."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import totals
+from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
 from ledgermatch.sources.landing import Landing
@@ -67,11 +68,7 @@ def load_and_verify(landing: Landing, store: SnapshotStore) -> LoadOutcome:
     store.commit(run_id, LOAD_KIND)
     run = StoredRun(store, run_id)
     loads = run.loads()
-    source = totals.source_totals(
-        loads,
-        judge.invoice_lines.join(loads, "load_id", "left_semi"),
-        judge.payment_lines.join(loads, "load_id", "left_semi"),
-    )
+    source = totals.source_totals(loads, judge.lines_of(loads, INVOICES), judge.lines_of(loads, PAYMENTS))
     stored = totals.stored_totals(loads, run.invoices(), run.payments())
     return LoadOutcome(run, verdicts, totals.control_totals(source, stored))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import match, report, totals
+from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.sources.landing import Landing
 
@@ -76,6 +77,6 @@ class Reconciliation:
     def source_totals(self) -> DataFrame:
         if self.judge is None:
             raise ValueError("source totals need the landing tables")
-        inv = self.judge.invoice_lines.join(self.loads, "load_id", "left_semi")
-        pay = self.judge.payment_lines.join(self.loads, "load_id", "left_semi")
+        inv = self.judge.lines_of(self.loads, INVOICES)
+        pay = self.judge.lines_of(self.loads, PAYMENTS)
         return totals.source_totals(self.loads, inv, pay)

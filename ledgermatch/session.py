@@ -57,3 +57,19 @@ def state_root(spark: SparkSession, data_dir: str) -> str:
     """A folder under :func:`work_root` that belongs to one landing location."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), "ledgermatch", digest)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a parquet table under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, and the written files give the
+    planner real size statistics, so a small result is broadcast to later
+    joins while a large one is joined by shuffle; the choice is Spark's,
+    made against its broadcast threshold.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(work_root(spark), "ledgermatch", "frames", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

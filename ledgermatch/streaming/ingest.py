@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgermatch.operators import match, report, totals
+from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
 from ledgermatch.sources.landing import (
@@ -149,9 +150,7 @@ class LandingStream:
         stored_pay = self._read(self.paths.payments, PAYMENT_RECORD_SCHEMA + ", batch_id bigint").filter(
             F.col("batch_id") == batch_id).drop("batch_id").distinct()
         source = totals.source_totals(
-            accepted,
-            judge.invoice_lines.join(accepted, "load_id", "left_semi"),
-            judge.payment_lines.join(accepted, "load_id", "left_semi"),
+            accepted, judge.lines_of(accepted, INVOICES), judge.lines_of(accepted, PAYMENTS)
         )
         controls = totals.control_totals(source, totals.stored_totals(accepted, stored_inv, stored_pay))
         controls.select("*", tag).write.mode("append").parquet(self.paths.controls)

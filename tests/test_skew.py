@@ -47,3 +47,30 @@ def test_plan_has_no_full_outer_join(spark):
     plan = match_pairs(inv, pay)._jdf.queryExecution().optimizedPlan().toString()
     assert "FullOuter" not in plan
     assert "LeftOuter" in plan and "LeftAnti" in plan
+
+
+def test_adaptive_execution_splits_the_hot_key(spark):
+    """With sort-merge joins forced, the hot quoted invoice ID is split, not sent to one task."""
+    forced = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in forced}
+    for k, v in forced.items():
+        spark.conf.set(k, v)
+    try:
+        inv, pay = _ledgers(spark)
+        pairs = match_pairs(inv, pay)
+        pairs.collect()
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true)" in plan and "LeftOuter" in plan
