@@ -20,7 +20,7 @@ def spark():
     from ledgermatch.session import SCALE_SETTINGS
 
     builder = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("ledgermatch-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
