@@ -104,3 +104,46 @@ def headline_metrics(details: DataFrame, stored_counts: DataFrame) -> DataFrame:
         "payment_count",
         *[F.coalesce(F.col(s), zero).alias(s) for s in statuses],
     )
+
+
+# Age bands of open exceptions, by days past the invoice due date.
+AGING_BANDS = ("not_due", "1-30", "31-60", "61-90", "over_90", "no_invoice")
+
+
+def exception_aging(details: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Per load, status and age band: open exceptions and their signed amount.
+
+    ``as_of`` has load_id and as_of_date (the day the load's files were in).
+    Age is as_of_date minus due_date; rows without an invoice have no due
+    date and fall in 'no_invoice'.
+    """
+    days = F.datediff(F.col("as_of_date"), F.col("due_date"))
+    band = (
+        F.when(F.col("due_date").isNull(), "no_invoice")
+        .when(days <= 0, "not_due")
+        .when(days <= 30, "1-30")
+        .when(days <= 60, "31-60")
+        .when(days <= 90, "61-90")
+        .otherwise("over_90")
+    )
+    rows = details.filter(F.col("reconciliation_status") != "matched").join(as_of, "load_id")
+    return rows.groupBy("load_id", "reconciliation_status", band.alias("aging_band")).agg(
+        F.count(F.lit(1)).alias("exceptions"),
+        F.sum("amount_difference").cast(TOTAL).alias("amount_difference"),
+    )
+
+
+def payment_method_mix(details: DataFrame) -> DataFrame:
+    """Per load and payment method: paid rows, how many matched, and amounts paid.
+
+    Shows which payment channels break matching.  Unpaid invoices carry no
+    method and are left out.
+    """
+    paid = details.filter(F.col("payment_id").isNotNull())
+    return paid.groupBy("load_id", "payment_method").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("reconciliation_status") == "matched").alias("matched"),
+        F.sum("payment_amount").cast(TOTAL).alias("payment_total"),
+        F.sum(F.when(F.col("reconciliation_status") != "matched", F.col("payment_amount"))).cast(TOTAL)
+        .alias("unmatched_total"),
+    )

@@ -331,3 +331,20 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing tables in; every exception of every complete, accepted load, once."""
     return _streamed(spark, data_dir).exceptions()
+
+
+# -- follow-up reports ------------------------------------------------------------
+
+def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open exceptions per accepted load, status and age band past due, as of the load's last file."""
+    from pyspark.sql import functions as F
+
+    landing = read_landing(spark, data_dir)
+    rec = Reconciliation.from_landing(landing)
+    as_of = landing.files.groupBy("load_id").agg(F.to_date(F.max("received_at")).alias("as_of_date"))
+    return report.exception_aging(rec.details, as_of)
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted load and payment method: payments, matched ones and amounts."""
+    return report.payment_method_mix(_rec(spark, data_dir).details)

@@ -398,3 +398,24 @@ SELECT load_id, 'payments', payment_id,
 FROM acc_pay""")
 
 RUN_END_TO_END_SQL = RESULT_DETAILS_SQL
+
+EXCEPTION_AGING_SQL = _with("""
+SELECT d.load_id, d.reconciliation_status,
+  CASE WHEN d.due_date IS NULL THEN 'no_invoice'
+       WHEN date_diff('day', d.due_date, a.as_of_date) <= 0 THEN 'not_due'
+       WHEN date_diff('day', d.due_date, a.as_of_date) <= 30 THEN '1-30'
+       WHEN date_diff('day', d.due_date, a.as_of_date) <= 60 THEN '31-60'
+       WHEN date_diff('day', d.due_date, a.as_of_date) <= 90 THEN '61-90'
+       ELSE 'over_90' END AS aging_band,
+  count(*) AS exceptions, sum(d.amount_difference)::DECIMAL(22,2) AS amount_difference
+FROM details d JOIN (SELECT load_id, max(received_at)::DATE AS as_of_date FROM files GROUP BY load_id) a
+  USING (load_id)
+WHERE d.reconciliation_status <> 'matched'
+GROUP BY ALL""", MATCHED)
+
+PAYMENT_METHOD_MIX_SQL = _with("""
+SELECT load_id, payment_method, count(*) AS payments,
+       count(*) FILTER (WHERE reconciliation_status = 'matched') AS matched,
+       sum(payment_amount)::DECIMAL(22,2) AS payment_total,
+       sum(payment_amount) FILTER (WHERE reconciliation_status <> 'matched')::DECIMAL(22,2) AS unmatched_total
+FROM details WHERE payment_id IS NOT NULL GROUP BY load_id, payment_method""", MATCHED)

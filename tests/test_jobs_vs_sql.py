@@ -54,6 +54,8 @@ CASES = {
     "stream_ingest_loads": sql.CONTROL_TOTALS_SQL,
     "stream_status_counts": sql.STATUS_COUNTS_SQL,
     "stream_exceptions": sql.EXCEPTIONS_SQL,
+    "exception_aging": sql.EXCEPTION_AGING_SQL,
+    "payment_method_mix": sql.PAYMENT_METHOD_MIX_SQL,
 }
 
 
