@@ -15,7 +15,6 @@ from ledgermatch.operators.lines import (
     INVOICES,
     PAYMENTS,
     DatasetSpec,
-    distinct_lines,
     flag_repeated_key,
     typed_lines,
 )
@@ -246,7 +245,3 @@ class LoadJudgement:
             )
         )
 
-
-def raw_lines(rows: DataFrame) -> DataFrame:
-    """Distinct lines of a raw landing table (any file)."""
-    return distinct_lines(rows)
