@@ -116,9 +116,10 @@ def latest_run(store: SnapshotStore, kind: str) -> StoredRun | None:
 def create_raw_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
     """Create the typed stored tables when absent; existing ones are left alone.
 
-    Returns the catalog's view of the two tables.
+    The database and both tables live under ``location``, a folder every
+    executor can reach.  Returns the catalog's view of the two tables.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name, schema in (("raw_invoices", INVOICE_RECORD_SCHEMA), ("raw_payments", PAYMENT_RECORD_SCHEMA)):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schema}) USING parquet "

@@ -25,6 +25,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ledgermatch-warehouse-"))
     )
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
