@@ -65,7 +65,25 @@ def typed_lines(landing: Landing, spec: DatasetSpec, distinct: bool = True) -> D
     rows = _rows(landing, spec)
     if distinct:
         rows = distinct_lines(rows)
-    lines = rows.join(dataset_files(landing, spec), "file_id")
+    return parse_lines(rows.join(dataset_files(landing, spec), "file_id"), spec)
+
+
+def keyed_records(landing: Landing, spec: DatasetSpec, loads: DataFrame) -> DataFrame:
+    """Typed lines of ``loads``, one per (load_id, key), for loads without repeated keys.
+
+    In an accepted load each key sits on exactly one line of its one file,
+    so keeping one row per (load_id, key) drops exactly the stored copies.
+    Deduplicating on that key leaves the rows hash-partitioned by it, which
+    is the partitioning the invoice side of the match needs, so the match
+    does not shuffle the invoices a second time.
+    """
+    files = dataset_files(landing, spec).join(loads, "load_id", "left_semi")
+    rows = _rows(landing, spec).join(files, "file_id").dropDuplicates(["load_id", spec.key])
+    return parse_lines(rows, spec)
+
+
+def parse_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Parsed fields and rule flags for lines that carry load_id."""
     raw = [F.col(c) for c in spec.fields]
     # Parse each field once; the flags below read the parsed columns, so the
     # regular expressions and date parsing are not repeated in the plan.

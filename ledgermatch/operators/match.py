@@ -66,11 +66,13 @@ def _payment_side(payments: DataFrame) -> DataFrame:
     )
 
 
-def match_pairs(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+def match_pairs(invoices: DataFrame, payments: DataFrame, quoted: DataFrame | None = None) -> DataFrame:
     """Full outer match of stored invoices and payments within each load.
 
     ``invoices`` has the stored invoice columns and ``payments`` the stored
     payment columns, both with ``load_id``; invoice IDs are unique per load.
+    ``quoted`` optionally gives the (load_id, invoice_id) pairs the payments
+    quote, from any source that has them (copies do not matter).
     Returns :data:`PAIR_COLUMNS`, with the unmerged keys of both sides.
     """
     inv = _invoice_side(invoices)
@@ -80,7 +82,9 @@ def match_pairs(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         (pay["load_id"] == inv["load_id"]) & (pay["pay_invoice_id"] == inv["inv_invoice_id"]),
         "left",
     ).select(pay["load_id"], *[c for c in PAIR_COLUMNS if c != "load_id"])
-    quoted = pay.select("load_id", F.col("pay_invoice_id").alias("inv_invoice_id")).distinct()
+    if quoted is None:
+        quoted = payments.select("load_id", "invoice_id")
+    quoted = quoted.select("load_id", F.col("invoice_id").alias("inv_invoice_id")).distinct()
     unpaid = inv.join(quoted, ["load_id", "inv_invoice_id"], "left_anti")
     unpaid = unpaid.select(
         *[
@@ -163,9 +167,9 @@ def orphan_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     return payments.join(keys, ["load_id", "invoice_id"], "left_anti").select(*payments.columns)
 
 
-def unpaid_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+def unpaid_invoices(invoices: DataFrame, payments: DataFrame, quoted: DataFrame | None = None) -> DataFrame:
     """Invoices no payment of their load quotes (quoted keys pre-aggregated)."""
-    quoted = payments.select("load_id", "invoice_id").distinct()
+    quoted = (payments if quoted is None else quoted).select("load_id", "invoice_id").distinct()
     return invoices.join(quoted, ["load_id", "invoice_id"], "left_anti").select(*invoices.columns)
 
 

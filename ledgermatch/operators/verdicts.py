@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.lines import (
     INVOICES,
+    dataset_files,
+    keyed_records,
     PAYMENTS,
     DatasetSpec,
     flag_repeated_key,
@@ -155,7 +157,7 @@ class LoadJudgement:
     # -- records ----------------------------------------------------------
     def accepted_invoices(self) -> DataFrame:
         """Typed invoice records of accepted loads, as they are stored."""
-        return self.invoice_lines.join(self.accepted_loads(), "load_id", "left_semi").select(
+        return keyed_records(self.landing, INVOICES, self.accepted_loads()).select(
             "load_id",
             "invoice_id",
             "customer_id",
@@ -177,6 +179,15 @@ class LoadJudgement:
             "payment_method",
         )
 
+    def quoted_keys(self) -> DataFrame:
+        """(load_id, invoice_id) pairs quoted by accepted payments, read from stored rows.
+
+        Copies cannot add a pair, so no deduplication of lines is needed;
+        the distinct pairs are pre-aggregated map-side.
+        """
+        files = dataset_files(self.landing, PAYMENTS).join(self.accepted_loads(), "load_id", "left_semi")
+        return self.landing.payment_rows.join(files, "file_id").select("load_id", "invoice_id").distinct()
+
     def scanned(self, spec: DatasetSpec) -> DataFrame:
         """Every distinct line of the dataset's files, typed, without judging the load."""
         lines = self.lines(spec)

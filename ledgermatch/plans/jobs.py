@@ -172,7 +172,7 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that no payment of their load quotes."""
     rec = _rec(spark, data_dir)
-    return match.unpaid_invoices(rec.invoices, rec.payments)
+    return match.unpaid_invoices(rec.invoices, rec.payments, rec.quoted)
 
 
 def amount_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,12 @@ class Reconciliation:
     """
 
     def __init__(self, invoices: DataFrame, payments: DataFrame, loads: DataFrame,
-                 judge: LoadJudgement | None = None):
+                 judge: LoadJudgement | None = None, quoted: DataFrame | None = None):
         self.invoices = invoices
         self.payments = payments
         self.loads = loads
         self.judge = judge
+        self.quoted = quoted
 
     @classmethod
     def from_landing(cls, landing: Landing) -> "Reconciliation":
@@ -41,11 +42,12 @@ class Reconciliation:
         """
         judge = LoadJudgement(landing)
         judge.freeze_verdicts()
-        return cls(judge.accepted_invoices(), judge.accepted_payments(), judge.accepted_loads(), judge)
+        return cls(judge.accepted_invoices(), judge.accepted_payments(), judge.accepted_loads(), judge,
+                   judge.quoted_keys())
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return match.match_pairs(self.invoices, self.payments)
+        return match.match_pairs(self.invoices, self.payments, self.quoted)
 
     @cached_property
     def details(self) -> DataFrame:
