@@ -1,4 +1,7 @@
-"""Small landing tables built in memory for hand-written cases."""
+"""Small landing tables built in memory for hand-written cases.
+
+Every file, invoice and payment built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
