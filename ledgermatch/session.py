@@ -34,9 +34,10 @@ def build_session(master: str | None = None, app_name: str = "ledgermatch",
 
 
 def apply_scale_settings(spark: SparkSession) -> None:
-    """Apply :data:`SCALE_SETTINGS` to an existing session."""
+    """Turn on adaptive execution in an existing session; its time zone is left alone."""
     for key, value in SCALE_SETTINGS.items():
-        spark.conf.set(key, value)
+        if key.startswith("spark.sql.adaptive."):
+            spark.conf.set(key, value)
 
 
 def work_root(spark: SparkSession) -> str:
