@@ -63,8 +63,8 @@ def load_and_verify(landing: Landing, store: SnapshotStore) -> LoadOutcome:
     store.write(run_id, "invoices", judge.accepted_invoices())
     store.write(run_id, "payments", judge.accepted_payments())
     store.write(run_id, "loads", accepted)
+    # Every load's verdict, rejected ones with their reasons.
     store.write(run_id, "verdicts", verdicts)
-    store.write(run_id, "rejected_loads", verdicts.filter(~F.col("accepted")))
     store.commit(run_id, LOAD_KIND)
     run = StoredRun(store, run_id)
     loads = run.loads()

@@ -48,3 +48,16 @@ def test_dashboard_figures_agree(spark, data_root):
     assert all(r["reasons"] and r["exceptions"] is None for r in rejected)
     audit = dash.audit.agg(F.count(F.lit(1))).first()[0]
     assert audit == 2 * len(accepted)
+
+
+def test_results_view_answers_sql(spark, data_root):
+    from ledgermatch.plans import jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = jobs.results_view(spark, data_dir).count()
+    by_sql = spark.sql(
+        "SELECT reconciliation_status, count(*) AS n FROM reconciliation_results GROUP BY reconciliation_status"
+    ).collect()
+    assert sum(r["n"] for r in by_sql) == rows
+    assert {r["reconciliation_status"] for r in by_sql} <= {
+        "matched", "missing_payment", "missing_invoice", "amount_mismatch", "currency_mismatch"}
