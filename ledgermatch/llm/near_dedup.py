@@ -33,9 +33,11 @@ THRESHOLD = 85
 BANDS, BAND_SAMPLES = 25, 5
 SKETCH_WORDS = 4
 #: Most differing bits, of 256, between the sketches of linked sets: about 5 standard deviations past the mean.
-MAX_SKETCH_BITS = 72
+MAX_SKETCH_BITS = 66
 #: Buckets up to this size are compared pairwise.
 SMALL_BUCKET = 50
+#: Hash slots that stand for the documents to read again; bounds what is broadcast for it.
+SLOTS = 1 << 20
 
 _ODD = (np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_SAMPLES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -104,6 +106,17 @@ def _alike(a: str, b: str) -> Column:
     return sizes & (bits <= MAX_SKETCH_BITS)
 
 
+def rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is in ``ids`` (doc_id).
+
+    Most other rows are dropped by a slot of their id's hash before the join,
+    so their texts are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    return (documents.select("*", slot).join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi")
+            .join(ids, "doc_id", "left_semi").drop("slot"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
@@ -148,15 +161,18 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
                .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("ordered")))
     length = F.size("ordered") - F.ceil(F.size("ordered") * THRESHOLD / 100) + 1
     rows = (nodes.join(ordered, "node")
-            .select("node", "root", "rest", "n", "sketch",
-                    F.posexplode(F.slice("ordered", 1, length.cast("int"))).alias("at", "token"))
-            .select("node", "root", "rest", "n", "sketch", "at", F.col("token.shingle").alias("shingle")))
+            .withColumn("prefix", F.slice(F.col("ordered.shingle"), 1, length.cast("int")))
+            .select("node", "root", "rest", "n", "sketch", "prefix", F.posexplode("prefix").alias("at", "shingle"))
+            .withColumn("before", F.slice("prefix", 1, F.col("at"))).drop("prefix"))
     rows = materialize(rows, "rare-shingles")
     left, right = rows.filter("rest").alias("l"), rows.alias("r")
     most = F.least(F.col("l.n") - F.col("l.at"), F.col("r.n") - F.col("r.at"))
     reaches = (100 + THRESHOLD) * most >= THRESHOLD * (F.col("l.n") + F.col("r.n"))
     return left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.root") != F.col("r.root"))
-                     & reaches & _alike("l", "r")).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+                     & reaches & _alike("l", "r")
+                     # A pair comes up once, at its first common shingle.
+                     & ~F.arrays_overlap("l.before", "r.before")
+                     ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -188,8 +204,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = (members.join(members.groupBy("node").agg(F.sum("size").alias("met")), "node")
             .groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("hub")))
     hubs = materialize(hubs, "hubs")
-    sets = materialize(per_text(documents.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id",
-                                               "left_semi"), full_sets, "shingles array<long>")
+    again = rows_of(documents.select("doc_id", "text"), members.select(F.col("node").alias("doc_id")).distinct())
+    sets = materialize(per_text(again, full_sets, "shingles array<long>")
                        .withColumnRenamed("doc_id", "node").dropDuplicates(["node"]), "full-sets")
 
     sketches = nodes.select("node", "n", "sketch")
