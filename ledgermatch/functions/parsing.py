@@ -20,6 +20,12 @@ COMPACT_DATE = r"^[0-9]{8}\z"
 # An amount: optional sign, digits with an optional fraction or a fraction
 # alone, then an optional exponent; no spaces, separators or symbols.
 AMOUNT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The same with zeros alone: zero whatever the exponent, which a cast may refuse.
+ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
+
+
+def _decimal(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(ZERO_TEXT), F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
 
 
 def strict_date(text: Column) -> Column:
@@ -49,12 +55,12 @@ def money(text: Column) -> Column:
     The cast rounds from the exact written value, so 1.00499999 gives 1.00,
     and it yields null when the rounded value needs 10^10 or more.
     """
-    return F.when(text.rlike(AMOUNT_TEXT), text.try_cast(MONEY))
+    return F.when(text.rlike(AMOUNT_TEXT), _decimal(text, MONEY))
 
 
 def raw_money(text: Column) -> Column:
     """The valid amount at ten decimals, unrounded to cents, for source totals."""
-    return F.when(money(text).isNotNull(), text.try_cast(RAW_MONEY))
+    return F.when(money(text).isNotNull(), _decimal(text, RAW_MONEY))
 
 
 def amount_is_bad(text: Column) -> Column:
@@ -79,3 +85,8 @@ def any_missing(n_fields: Column, fields: list[Column]) -> Column:
     for field in fields:
         missing = missing | field.isNull()
     return missing
+
+
+def utc_date(instant: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -302,9 +302,10 @@ def write_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streaming ------------------------------------------------------------------
 
 def _streamed(spark: SparkSession, data_dir: str):
-    from ledgermatch.streaming.ingest import LandingStream, new_stream_root
+    from ledgermatch.streaming.ingest import LandingStream
 
-    stream = LandingStream(spark, new_stream_root(state_root(spark, data_dir)))
+    # One folder for each landing place: a stopped run is resumed by the next call.
+    stream = LandingStream(spark, f"{state_root(spark, data_dir)}/stream")
     stream.run_available({
         "files": f"{data_dir}/source_files.parquet*",
         "invoices": f"{data_dir}/invoice_rows.parquet*",
@@ -339,9 +340,11 @@ def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open exceptions per accepted load, status and age band past due, as of the load's last file."""
     from pyspark.sql import functions as F
 
+    from ledgermatch.functions.parsing import utc_date
+
     landing = read_landing(spark, data_dir)
     rec = Reconciliation.from_landing(landing)
-    as_of = landing.files.groupBy("load_id").agg(F.to_date(F.max("received_at")).alias("as_of_date"))
+    as_of = landing.files.groupBy("load_id").agg(utc_date(F.max("received_at")).alias("as_of_date"))
     return report.exception_aging(rec.details, as_of)
 
 

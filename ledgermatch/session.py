@@ -56,7 +56,9 @@ def work_root(spark: SparkSession) -> str:
 
 def state_root(spark: SparkSession, data_dir: str) -> str:
     """A folder under :func:`work_root` that belongs to one landing location."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    # A URI names the same place wherever the driver was started; a plain path may be relative.
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), "ledgermatch", digest)
 
 

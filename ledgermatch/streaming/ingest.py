@@ -11,10 +11,11 @@ stream of tagged rows.  Each micro-batch (``foreachBatch``):
 3. appends a new version of every output for those loads, tagged with the
    batch ID.  Readers take each load's latest version, so a load that gains
    lines later is simply re-judged;
-4. emits the exceptions of loads that are complete and accepted, once per
-   load.  A load is complete when both its files are in and the newest file
-   time seen on the stream is ``lateness`` past the load's last file, or when
-   :meth:`LandingStream.finish` is called after the input is exhausted.
+
+Exceptions are published for loads that were declared complete:
+:meth:`LandingStream.finish` does that once the input is exhausted.  No clock
+decides it.  Lines that arrive later still make a new version of the load, and
+readers then see that version's exceptions in place of the earlier ones.
 
 Progress is kept in the stream's checkpoint folder, so a stopped stream
 resumes where it left off; outputs written twice by a replayed batch are
@@ -24,7 +25,6 @@ identical and are read back once.
 from __future__ import annotations
 
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -85,10 +85,9 @@ def tagged_stream(spark: SparkSession, sources: dict[str, str], max_files_per_tr
 class LandingStream:
     """Stateful ingestion of the landing streams with versioned outputs."""
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str = "7 days"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.paths = StreamPaths(root)
-        self.lateness = lateness
 
     # -- reading what has been staged or written ---------------------------
     def _read(self, path: str, schema: str) -> DataFrame:
@@ -127,7 +126,6 @@ class LandingStream:
             )
             touched = touched_by_files.unionByName(touched_by_lines).distinct().checkpoint()
             self._judge(touched, batch_id)
-            self._emit(batch_id, final=False)
         finally:
             batch.unpersist()
 
@@ -140,7 +138,6 @@ class LandingStream:
             F.count_if(F.col("dataset") == "payments").alias("payment_files"),
             F.max("received_at").alias("latest_received_at"),
         )
-        verdicts.join(file_times, "load_id", "left").select("*", tag).write.mode("append").parquet(self.paths.loads)
         inv, pay = judge.accepted_invoices(), judge.accepted_payments()
         inv.select("*", tag).write.mode("append").parquet(self.paths.invoices)
         pay.select("*", tag).write.mode("append").parquet(self.paths.payments)
@@ -157,6 +154,9 @@ class LandingStream:
         details = match.result_details(match.match_pairs(stored_inv, stored_pay))
         report.status_counts(details, accepted).select("*", tag).write.mode("append").parquet(
             self.paths.status_counts)
+        match.exceptions(details).select("*", tag).write.mode("append").parquet(self.paths.exceptions)
+        # The verdicts come last: readers take the version they name, so it is whole by then.
+        verdicts.join(file_times, "load_id", "left").select("*", tag).write.mode("append").parquet(self.paths.loads)
 
     # -- latest versions ------------------------------------------------------
     def load_versions(self) -> DataFrame:
@@ -199,39 +199,24 @@ class LandingStream:
     def stored_payments(self) -> DataFrame:
         return self.latest(self.paths.payments, PAYMENT_RECORD_SCHEMA)
 
-    # -- exceptions, once per complete load ---------------------------------
-    def _emit(self, batch_id: int, final: bool) -> None:
-        loads = self.load_versions()
-        emitted = self._read(self.paths.emitted, "load_id bigint, batch_id bigint").select("load_id")
-        both = (F.col("invoice_files") >= 1) & (F.col("payment_files") >= 1)
-        ready = loads.filter(F.col("accepted") & both)
-        if not final:
-            # The stream's event-time clock: the newest file time staged so far.
-            newest = self.staged("files").agg(F.max("received_at")).first()[0]
-            if newest is None:
-                return
-            cutoff = F.lit(newest) - F.expr(f"INTERVAL {self.lateness}")
-            ready = ready.filter(F.col("latest_received_at") <= cutoff)
-        ready = ready.join(emitted, "load_id", "left_anti").select("load_id").checkpoint()
-        inv = self.stored_invoices().join(ready, "load_id", "left_semi")
-        pay = self.stored_payments().join(ready, "load_id", "left_semi")
-        rows = match.exceptions(match.result_details(match.match_pairs(inv, pay)))
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            self.paths.exceptions)
-        ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.paths.emitted)
-
+    # -- exceptions of complete loads ----------------------------------------
     def finish(self) -> None:
-        """Treat every load with both files as complete once the input is exhausted."""
-        self._emit(-1, final=True)
+        """Declare every load with both files complete, once the input is exhausted."""
+        both = (F.col("invoice_files") >= 1) & (F.col("payment_files") >= 1)
+        known = self._read(self.paths.complete, "load_id bigint")
+        (self.load_versions().filter(both).select("load_id").join(known, "load_id", "left_anti")
+         .write.mode("append").parquet(self.paths.complete))
 
     def exceptions(self) -> DataFrame:
+        """The exceptions of every complete, accepted load, from its latest version."""
         schema = (
             "load_id bigint, reconciliation_status string, invoice_id string, payment_id string, "
             "customer_id string, invoice_date date, due_date date, payment_date date, "
             "invoice_amount decimal(12,2), payment_amount decimal(12,2), invoice_currency string, "
-            "payment_currency string, payment_method string, amount_difference decimal(13,2), batch_id bigint"
+            "payment_currency string, payment_method string, amount_difference decimal(13,2)"
         )
-        return self._read(self.paths.exceptions, schema).drop("batch_id").distinct()
+        complete = self._read(self.paths.complete, "load_id bigint")
+        return self.latest(self.paths.exceptions, schema).join(complete, "load_id", "left_semi")
 
     # -- running --------------------------------------------------------------
     def run_available(self, sources: dict[str, str], max_files_per_trigger: int | None = None) -> None:
@@ -244,7 +229,3 @@ class LandingStream:
             .start()
         )
         query.awaitTermination()
-
-
-def new_stream_root(parent: str) -> str:
-    return os.path.join(parent, "streams", uuid.uuid4().hex)

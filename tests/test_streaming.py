@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from builders import FILES, INVOICE_ROWS, PAYMENT_ROWS, billed, paid, upload
 from compare import assert_same, duckdb_over
 from ledgermatch.plans import reference_sql as sql
 from ledgermatch.sources.landing import read_landing
@@ -44,3 +45,33 @@ def test_staggered_arrival_with_restart(spark, data_root):
     assert_same(resumed.controls().join(accepted, "load_id", "left_semi"), con, sql.CONTROL_TOTALS_SQL)
     assert_same(resumed.status_counts().join(accepted, "load_id", "left_semi"), con, sql.STATUS_COUNTS_SQL)
     assert_same(resumed.exceptions(), con, sql.EXCEPTIONS_SQL)
+
+
+def _rows(spark, folder, rows, schema):
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+
+
+def test_late_payments_replace_earlier_exceptions(spark):
+    """Payments that arrive after everything else, even after ``finish``, leave no stale exception."""
+    src = tempfile.mkdtemp(prefix="ledgermatch-stream-src-")
+    root = tempfile.mkdtemp(prefix="ledgermatch-stream-")
+    sources = {k: os.path.join(src, k) for k in ("files", "invoices", "payments")}
+    _rows(spark, sources["files"], upload(1) + upload(40), FILES)
+    _rows(spark, sources["invoices"], [billed(2, 2, "crane"), billed(2, 3, "hoist")], INVOICE_ROWS)
+    _rows(spark, sources["payments"], [paid(81, 2, "stray", "none")], PAYMENT_ROWS)
+    first = LandingStream(spark, root)
+    first.run_available(sources)
+    assert first.exceptions().count() == 0  # nothing was declared complete
+
+    _rows(spark, sources["payments"], [paid(3, 2, "t1", "crane")], PAYMENT_ROWS)
+    second = LandingStream(spark, root)
+    second.run_available(sources)
+    second.finish()
+    found = lambda s: {(r["load_id"], r["invoice_id"], r["reconciliation_status"]) for r in s.exceptions().collect()}
+    stray = (40, "none", "missing_invoice")
+    assert found(second) == {(1, "hoist", "missing_payment"), stray}
+
+    _rows(spark, sources["payments"], [paid(3, 3, "t2", "hoist")], PAYMENT_ROWS)
+    third = LandingStream(spark, root)
+    third.run_available(sources)
+    assert found(third) == {stray}
