@@ -17,8 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.parsing import any_missing, money, stored_currency, strict_date
-from ledgermatch.schema import RAW_MONEY
+from ledgermatch.functions.parsing import any_missing, money, raw_money, stored_currency, strict_date
 from ledgermatch.sources.landing import Landing
 
 
@@ -40,7 +39,7 @@ INVOICES = DatasetSpec("invoices", "invoice_id", ("customer_id",), ("invoice_dat
 PAYMENTS = DatasetSpec("payments", "payment_id", ("invoice_id", "payment_method"), ("payment_date",))
 
 
-def _rows(landing: Landing, spec: DatasetSpec) -> DataFrame:
+def stored_rows(landing: Landing, spec: DatasetSpec) -> DataFrame:
     return landing.invoice_rows if spec is INVOICES else landing.payment_rows
 
 
@@ -62,26 +61,12 @@ def typed_lines(landing: Landing, spec: DatasetSpec, distinct: bool = True) -> D
     copies are kept, which is enough for questions that copies cannot
     change (does any line break a rule?) and saves the deduplicating shuffle.
     """
-    rows = _rows(landing, spec)
+    rows = stored_rows(landing, spec)
     if distinct:
         rows = distinct_lines(rows)
     return parse_lines(rows.join(dataset_files(landing, spec), "file_id"), spec)
 
 
-def keyed_records(landing: Landing, spec: DatasetSpec, loads: DataFrame) -> DataFrame:
-    """Typed lines of ``loads``, one per (load_id, key), for loads without repeated keys.
-
-    In an accepted load each key sits on exactly one line of its one file,
-    so keeping one row per (load_id, key) drops exactly the stored copies.
-    Deduplicating on that key leaves the rows hash-partitioned by it, which
-    is the partitioning the invoice side of the match needs, so the match
-    does not shuffle the invoices a second time.
-    """
-    files = dataset_files(landing, spec).join(loads, "load_id", "left_semi")
-    rows = _rows(landing, spec).join(files, "file_id").dropDuplicates(["load_id", spec.key])
-    return parse_lines(rows, spec)
-
-
 def parse_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Parsed fields and rule flags for lines that carry load_id."""
     raw = [F.col(c) for c in spec.fields]
@@ -101,7 +86,7 @@ def parse_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
         "load_id", "file_id", "line_no", "n_fields", *spec.fields,
         *[f"{c}_value" for c in spec.date_fields],
         "amount_value",
-        F.when(F.col("amount_value").isNotNull(), F.col("amount").try_cast(RAW_MONEY)).alias("raw_amount"),
+        raw_money(F.col("amount")).alias("raw_amount"),
         "currency_value",
         "short_line",
         bad_date.alias("bad_date"),
@@ -138,16 +123,14 @@ def repeated_keys(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
-def flag_repeated_key(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+def flag_repeated_key(lines: DataFrame, stored: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Add ``repeated_key`` to every typed line.
 
-    The repeated keys are pre-aggregated per (file_id, key) before being
-    joined back, so a hot key never forms one unsplittable group; the left
-    side of the outer join can be split by adaptive skew handling.
+    The repeated keys come from the ``stored`` rows, copies included, so the
+    lines are not deduplicated a second time.  They are few, and each is one
+    row, so a hot key stays splittable on the side of the lines.
     """
-    repeats = repeated_keys(lines.drop("load_id"), spec).select(
-        "file_id", spec.key, F.lit(True).alias("repeated_key")
-    )
+    repeats = repeated_keys(stored, spec).select("file_id", spec.key, F.lit(True).alias("repeated_key"))
     return (
         lines.join(repeats, ["file_id", spec.key], "left")
         .withColumn("repeated_key", F.coalesce(F.col("repeated_key"), F.lit(False)))

@@ -144,6 +144,6 @@ def payment_method_mix(details: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col("reconciliation_status") == "matched").alias("matched"),
         F.sum("payment_amount").cast(TOTAL).alias("payment_total"),
-        F.sum(F.when(F.col("reconciliation_status") != "matched", F.col("payment_amount"))).cast(TOTAL)
+        F.sum(F.when(F.col("reconciliation_status") != "matched", F.col("payment_amount")).otherwise(0)).cast(TOTAL)
         .alias("unmatched_total"),
     )

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.lines import (
     INVOICES,
     dataset_files,
-    keyed_records,
     PAYMENTS,
     DatasetSpec,
     flag_repeated_key,
+    stored_rows,
     typed_lines,
 )
 from ledgermatch.schema import EXPECTED_HEADERS
@@ -151,13 +151,17 @@ class LoadJudgement:
         return self.verdicts().filter(~F.col("accepted"))
 
     def lines_of(self, loads: DataFrame, spec: DatasetSpec) -> DataFrame:
-        """Distinct typed lines of the given loads (deduplicated first, then selected)."""
-        return self.lines(spec).join(loads, "load_id", "left_semi")
+        """Distinct typed lines of the given loads; only their own rows are deduplicated.
+
+        Lines are told apart by file and line number, not by their keys, so a
+        join on the keys deals them out anew and can split a hot one.
+        """
+        return typed_lines(self.restricted(loads), spec)
 
     # -- records ----------------------------------------------------------
     def accepted_invoices(self) -> DataFrame:
         """Typed invoice records of accepted loads, as they are stored."""
-        return keyed_records(self.landing, INVOICES, self.accepted_loads()).select(
+        return self.lines_of(self.accepted_loads(), INVOICES).select(
             "load_id",
             "invoice_id",
             "customer_id",
@@ -169,7 +173,7 @@ class LoadJudgement:
 
     def accepted_payments(self) -> DataFrame:
         """Typed payment records of accepted loads, as they are stored."""
-        return self.payment_lines.join(self.accepted_loads(), "load_id", "left_semi").select(
+        return self.lines_of(self.accepted_loads(), PAYMENTS).select(
             "load_id",
             "payment_id",
             "invoice_id",
@@ -212,8 +216,8 @@ class LoadJudgement:
 
         With ``loads``, only the lines of those loads are read and checked.
         """
-        lines = self.lines(spec) if loads is None else typed_lines(self.restricted(loads), spec)
-        lines = flag_repeated_key(lines, spec)
+        landing = self.landing if loads is None else self.restricted(loads)
+        lines = flag_repeated_key(typed_lines(landing, spec), stored_rows(landing, spec), spec)
         reasons = _reasons(
             {code: F.col(code) for code in ("bad_amount", "bad_currency", "bad_date", "repeated_key", "short_line")}
         )

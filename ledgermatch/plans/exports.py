@@ -65,6 +65,8 @@ def read_per_load(spark: SparkSession, path: str, fields: tuple[str, ...]) -> Da
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        # As written; guessed line ends would follow a carriage return inside a field.
+        .option("lineSep", "\n")
         .csv(path)
     )
     if "load_id" not in records.columns:

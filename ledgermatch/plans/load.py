@@ -94,12 +94,15 @@ def reload_tables(landing: Landing, store: SnapshotStore) -> StoredRun:
     Loads apply in order of their latest file time (ties: smaller load_id
     first); each accepted load replaces both tables and a rejected one
     changes nothing, so the result is the last accepted load in that order.
+    Without any accepted load, tables stored earlier stay as they are.
     Both tables are written to a new run and committed together.
     """
     judge = LoadJudgement(landing)
     judge.freeze_verdicts()
     # At most one row, so broadcasting it is bounded.
     current = F.broadcast(current_load(landing.files, judge.accepted_loads()))
+    if (earlier := latest_run(store, CURRENT_KIND)) and current.isEmpty():
+        return earlier
     run_id = store.new_run()
     store.write(run_id, "invoices", judge.accepted_invoices().join(current, "load_id", "left_semi"))
     store.write(run_id, "payments", judge.accepted_payments().join(current, "load_id", "left_semi"))

@@ -417,5 +417,5 @@ PAYMENT_METHOD_MIX_SQL = _with("""
 SELECT load_id, payment_method, count(*) AS payments,
        count(*) FILTER (WHERE reconciliation_status = 'matched') AS matched,
        sum(payment_amount)::DECIMAL(22,2) AS payment_total,
-       sum(payment_amount) FILTER (WHERE reconciliation_status <> 'matched')::DECIMAL(22,2) AS unmatched_total
+       coalesce(sum(payment_amount) FILTER (WHERE reconciliation_status <> 'matched'), 0)::DECIMAL(22,2) AS unmatched_total
 FROM details WHERE payment_id IS NOT NULL GROUP BY load_id, payment_method""", MATCHED)

@@ -29,14 +29,16 @@ def upload(load_id: int, at: dt.datetime | None = None, headers: tuple[str, str]
     ]
 
 
-def invoice(file_id, line_no, invoice_id, amount="100.00", currency="USD", customer="CUST-0001",
-            invoice_date="2025-01-01", due_date="2025-01-31", n_fields=6):
-    return (file_id, line_no, n_fields, invoice_id, customer, invoice_date, due_date, amount, currency)
+def billed(file_id, line_no, invoice_id, amount="84.10", currency="EUR", customer="northwind-7",
+           issued="2025-03-03", due="2025-04-02", n_fields=6):
+    """An invoice line."""
+    return (file_id, line_no, n_fields, invoice_id, customer, issued, due, amount, currency)
 
 
-def payment(file_id, line_no, payment_id, invoice_id, amount="100.00", currency="USD", method="bank_transfer",
-            payment_date="2025-01-15", n_fields=6):
-    return (file_id, line_no, n_fields, payment_id, invoice_id, payment_date, amount, currency, method)
+def paid(file_id, line_no, payment_id, quoted, amount="84.10", currency="EUR", method="card", on="2025-03-20",
+         n_fields=6):
+    """A payment line that quotes an invoice."""
+    return (file_id, line_no, n_fields, payment_id, quoted, on, amount, currency, method)
 
 
 def landing(spark, files, invoices, payments) -> Landing:

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from builders import invoice, landing, payment, upload
+from builders import billed, landing, paid, upload
 from ledgermatch.operators.match import exceptions
 from ledgermatch.plans import exports
 from ledgermatch.plans.load import load_and_verify, reload_tables
@@ -16,7 +16,7 @@ from ledgermatch.plans.pipeline import Reconciliation
 from ledgermatch.sources.snapshots import SnapshotStore
 
 # Made-up IDs for the test, chosen to need CSV quoting.
-TRICKY = ['INV,1', 'INV "2"', ' INV-3 ', "INV\n4", ""]
+TRICKY = ['INV,1', 'INV "2"', ' INV-3 ', "INV\n4", "", "INV\r5", "INV\r\n6"]
 
 
 def _scratch():
@@ -24,23 +24,23 @@ def _scratch():
 
 
 def test_csv_lines_quote_only_when_needed(spark):
-    inv = [invoice(2, i + 2, key, customer=key) for i, key in enumerate(TRICKY)]
+    inv = [billed(2, i + 2, key, customer=key) for i, key in enumerate(TRICKY)]
     rec = Reconciliation.from_landing(landing(spark, upload(1), inv, []))
     lines = exports.results_to_csv_lines(rec.details).collect()
     expected = {}
     for key in TRICKY:
         buf = io.StringIO()
         csv.writer(buf, lineterminator="").writerow(
-            ["missing_payment", key, "", key, "2025-01-01", "2025-01-31", "", "100.00", "", "USD", "", "",
-             "-100.00"])
+            ["missing_payment", key, "", key, "2025-03-03", "2025-04-02", "", "84.10", "", "EUR", "", "",
+             "-84.10"])
         expected[key] = buf.getvalue()
     assert {r["invoice_id"]: r["csv_line"] for r in lines} == expected
 
 
 def test_export_round_trip_and_header_only(spark):
-    inv = [invoice(2, i + 2, key) for i, key in enumerate(TRICKY)]
+    inv = [billed(2, i + 2, key) for i, key in enumerate(TRICKY)]
     files = upload(1) + upload(2)
-    land = landing(spark, files, inv + [invoice(4, 2, "INV-OK")], [payment(5, 2, "PAY-OK", "INV-OK")])
+    land = landing(spark, files, inv + [billed(4, 2, "INV-OK")], [paid(5, 2, "PAY-OK", "INV-OK")])
     rec = Reconciliation.from_landing(land)
     path = os.path.join(_scratch(), "exceptions")
     exports.export_exceptions(rec.loads, exceptions(rec.details), path)
@@ -57,19 +57,26 @@ def test_export_round_trip_and_header_only(spark):
 
 def test_failed_load_keeps_previous_state(spark):
     store = SnapshotStore(spark, _scratch())
-    good = landing(spark, upload(1), [invoice(2, 2, "INV-1")], [payment(3, 2, "PAY-1", "INV-1")])
+    good = landing(spark, upload(1), [billed(2, 2, "INV-1")], [paid(3, 2, "PAY-1", "INV-1")])
     first = reload_tables(good, store)
     assert [r["invoice_id"] for r in first.invoices().collect()] == ["INV-1"]
     bad = landing(spark, upload(1) + upload(2, headers=(None, "payment_id;invoice_id")),
-                  [invoice(2, 2, "INV-1"), invoice(4, 2, "INV-2")], [payment(3, 2, "PAY-1", "INV-1")])
+                  [billed(2, 2, "INV-1"), billed(4, 2, "INV-2")], [paid(3, 2, "PAY-1", "INV-1")])
     second = reload_tables(bad, store)
     assert [r["load_id"] for r in second.invoices().collect()] == [1]
     assert store.latest("current") == second.run_id
 
 
+def test_nothing_accepted_leaves_the_tables_alone(spark):
+    store = SnapshotStore(spark, _scratch())
+    reload_tables(landing(spark, upload(1), [billed(2, 2, "chair")], [paid(3, 2, "t1", "chair")]), store)
+    bad = landing(spark, upload(3), [billed(6, 2, "table", amount="lots")], [])
+    assert [r["invoice_id"] for r in reload_tables(bad, store).invoices().collect()] == ["chair"]
+
+
 def test_uncommitted_run_is_invisible(spark):
     store = SnapshotStore(spark, _scratch())
-    good = landing(spark, upload(1), [invoice(2, 2, "INV-1")], [payment(3, 2, "PAY-1", "INV-1")])
+    good = landing(spark, upload(1), [billed(2, 2, "INV-1")], [paid(3, 2, "PAY-1", "INV-1")])
     committed = reload_tables(good, store)
     orphan_run = store.new_run()
     store.write(orphan_run, "invoices", good.invoice_rows)
@@ -77,8 +84,8 @@ def test_uncommitted_run_is_invisible(spark):
 
 
 def test_rerun_gives_same_tables_and_totals(spark):
-    good = landing(spark, upload(1), [invoice(2, 2, "INV-1", amount="61.685"), invoice(2, 3, "INV-2")],
-                   [payment(3, 2, "PAY-1", "INV-1")])
+    good = landing(spark, upload(1), [billed(2, 2, "INV-1", amount="61.685"), billed(2, 3, "INV-2")],
+                   [paid(3, 2, "PAY-1", "INV-1")])
     store = SnapshotStore(spark, _scratch())
     a = load_and_verify(good, store)
     b = load_and_verify(good, store)

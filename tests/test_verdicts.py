@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from builders import invoice, landing, payment, upload
+from builders import billed, landing, paid, upload
 from ledgermatch.operators.verdicts import LoadJudgement
 
-GOOD_INV = [invoice(2, 2, "INV-1"), invoice(2, 3, "INV-2")]
-GOOD_PAY = [payment(3, 2, "PAY-1", "INV-1")]
+GOOD_INV = [billed(2, 2, "INV-1"), billed(2, 3, "INV-2")]
+GOOD_PAY = [paid(3, 2, "PAY-1", "INV-1")]
 
 
 def _verdict(spark, files=None, inv=None, pay=None):
@@ -20,17 +20,17 @@ def test_good_load_is_accepted(spark):
 
 
 def test_line_rules(spark):
-    assert _verdict(spark, inv=GOOD_INV + [invoice(2, 4, "INV-3", amount="1,000.00")]) == (False, ["bad_amount"])
-    assert _verdict(spark, inv=GOOD_INV + [invoice(2, 4, "INV-3", invoice_date="2025-02-30")]) == (False, ["bad_date"])
-    assert _verdict(spark, pay=GOOD_PAY + [payment(3, 3, "PAY-2", "INV-2", currency="USDX")]) == (
+    assert _verdict(spark, inv=GOOD_INV + [billed(2, 4, "INV-3", amount="1,000.00")]) == (False, ["bad_amount"])
+    assert _verdict(spark, inv=GOOD_INV + [billed(2, 4, "INV-3", issued="2025-02-30")]) == (False, ["bad_date"])
+    assert _verdict(spark, pay=GOOD_PAY + [paid(3, 3, "PAY-2", "INV-2", currency="USDX")]) == (
         False, ["bad_currency"])
     short = (2, 4, 5, "INV-3", "CUST-1", "2025-01-01", "2025-01-31", "100.00", None)
     assert _verdict(spark, inv=GOOD_INV + [short]) == (False, ["short_line"])
-    assert _verdict(spark, pay=GOOD_PAY + [payment(3, 3, "PAY-1", "INV-2")]) == (False, ["repeated_key"])
+    assert _verdict(spark, pay=GOOD_PAY + [paid(3, 3, "PAY-1", "INV-2")]) == (False, ["repeated_key"])
 
 
 def test_copies_are_not_repeats_and_extra_fields_pass(spark):
-    inv = GOOD_INV + [invoice(2, 2, "INV-1"), invoice(2, 4, "INV-3", n_fields=7, customer="")]
+    inv = GOOD_INV + [billed(2, 2, "INV-1"), billed(2, 4, "INV-3", n_fields=7, customer="")]
     assert _verdict(spark, inv=inv) == (True, [])
 
 
@@ -47,6 +47,6 @@ def test_file_and_header_rules(spark):
 
 
 def test_many_rules_are_all_listed_sorted(spark):
-    inv = GOOD_INV + [invoice(2, 4, "INV-1", amount="N/A", invoice_date="2025")]
+    inv = GOOD_INV + [billed(2, 4, "INV-1", amount="N/A", issued="2025")]
     assert _verdict(spark, files=upload(1)[:1], inv=inv) == (
         False, ["bad_amount", "bad_date", "file_count", "repeated_key"])
