@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+#: Results sent back at once; keeps long ones, such as sets of shingles, out of memory.
+RESULT_ROWS = 500
+
 
 def per_text(table: DataFrame, start: Callable[[], Callable[[str], tuple]], returns: str, text: str = "text",
              keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -24,10 +27,12 @@ def per_text(table: DataFrame, start: Callable[[], Callable[[str], tuple]], retu
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
-            rows = [compute(value.as_py() or "") for value in batch.column(len(keep))]
-            columns = zip(*rows) if rows else [[] for _ in arrow]
-            made = [pa.array(values, field.type) for values, field in zip(columns, arrow)]
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(keep))] + made, names=schema.names)
+        for whole in batches:
+            for at in range(0, whole.num_rows, RESULT_ROWS):
+                batch = whole.slice(at, RESULT_ROWS)
+                rows = [compute(value.as_py() or "") for value in batch.column(len(keep))]
+                made = [pa.array(values, field.type) for values, field in zip(zip(*rows), arrow)]
+                yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(keep))] + made,
+                                                 names=schema.names)
 
     return table.select(*keep, text).mapInArrow(run, schema)

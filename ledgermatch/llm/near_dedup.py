@@ -41,7 +41,7 @@ SLOTS = 1 << 20
 
 _ODD = (np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_SAMPLES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_KNOWN = 500_000
+_WORDS_KNOWN = 150_000
 
 
 class _WordHashes(dict):
