@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,14 +156,23 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     among the first ``n - ceil(t n) + 1`` of each; where it stands bounds how
     many they can share in all.
     """
-    tokens = nodes.join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
-    counts = tokens.groupBy("shingle").agg(F.count("*").alias("count"))
-    ordered = (tokens.join(counts, "shingle").groupBy("node")
-               .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("ordered")))
-    length = F.size("ordered") - F.ceil(F.size("ordered") * THRESHOLD / 100) + 1
-    rows = (nodes.join(ordered, "node")
-            .withColumn("prefix", F.slice(F.col("ordered.shingle"), 1, length.cast("int")))
-            .select("node", "root", "rest", "n", "sketch", "prefix", F.posexplode("prefix").alias("at", "shingle"))
+    members = nodes.join(sets, "node")
+    # Any fixed order is exact, so counts by hash slot will do: at most SLOTS of them, whatever the data.
+    slot = F.pmod("shingle", F.lit(SLOTS)).alias("slot")
+    found = members.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["count"]
+    shared = nodes.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("array<long>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        def prefix(shingles: np.ndarray) -> np.ndarray:
+            order = np.lexsort((shingles, shared.value[shingles % SLOTS]))
+            return shingles[order][:len(shingles) * (100 - THRESHOLD) // 100 + 1]
+        return sets.map(prefix)
+
+    rows = (members.select("node", "root", "rest", "n", "sketch", rarest("shingles").alias("prefix"))
+            .select("*", F.posexplode("prefix").alias("at", "shingle"))
             .withColumn("before", F.slice("prefix", 1, F.col("at"))).drop("prefix"))
     rows = materialize(rows, "rare-shingles")
     left, right = rows.filter("rest").alias("l"), rows.alias("r")
