@@ -34,11 +34,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TOUCHING_SPACE = re.compile(r"^ |\s | \s| $")
 
 #: Splits, and runs between spaces, whose ids one task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Splits up to this many characters are merged together and remembered.
 SHORT_CHARS = 64
 #: Characters of text encoded together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 _LEAF = 256
 
