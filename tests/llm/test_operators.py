@@ -71,7 +71,6 @@ def test_removing_documents_brings_lines_back(spark):
 def test_selected_records_are_read_by_range(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"page {i} " * (i + 1)) for i in range(50)],
                                   "page_id long, url string, html string")
-    spark.conf.get("spark.checkpoint.dir")
     warc.write_archives(pages, f"{tmp_path}/archives").write.parquet(f"{tmp_path}/index")
     index = spark.read.parquet(f"{tmp_path}/index").filter("page_id % 7 = 0")
     got = {r["page_id"]: bytes(r["payload"]).decode() for r in warc.read_records(index, f"{tmp_path}/archives").collect()}
