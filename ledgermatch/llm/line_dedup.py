@@ -25,10 +25,10 @@ from ledgermatch.llm.words import ascii_lower
 from ledgermatch.session import materialize
 
 MIN_LINE_CHARS = 10
-#: Distinct lines that one filter shard is meant for.
-SHARD_LINES = 500_000
-#: Parts that the references of one shard are dealt to, so that no line's holders meet in one task.
-SALTS = 16
+#: References that one filter shard is meant for.
+SHARD_LINES = 50_000
+#: Lines referred to more often need no filter: they are known to repeat, and would crowd their shard.
+HOT_LINES = 10_000
 
 KEY = ["key", "check"]
 FILTERS = "shard int, tables array<binary>"
@@ -185,11 +185,11 @@ def probable_repeats(index: LineIndex) -> DataFrame:
             held |= CuckooFilter(np.frombuffer(table, np.uint16).reshape(-1, SLOTS)).contains(lines["key"].to_numpy())
         return lines.loc[held, columns]
 
-    salted = index.references.withColumn("shard", _shard(index.n_shards)) \
-        .withColumn("salt", F.pmod(F.xxhash64("doc_id", "at"), F.lit(SALTS)).cast("int"))
-    filters = index.filters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (salted.groupBy("shard", "salt").cogroup(filters.groupBy("shard", "salt"))
-            .applyInPandas(probe, index.references.schema))
+    hot = index.repeated.filter(F.col("n_lines") > HOT_LINES).select(*KEY)
+    others = index.references.join(hot, KEY, "left_anti").select(columns).withColumn("shard", _shard(index.n_shards))
+    return (others.groupBy("shard").cogroup(index.filters.groupBy("shard"))
+            .applyInPandas(probe, index.references.schema)
+            .unionByName(index.references.join(hot, KEY, "left_semi").select(columns)))
 
 
 def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
