@@ -15,10 +15,11 @@ two sets above the threshold must share.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +150,15 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = state
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of one task's sets fall into each hash slot; members of a group share most of theirs."""
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        np.add.at(counts, batch.column(0).flatten().to_numpy() % SLOTS, 1)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(counts[slots])], names=["slot", "count"])
+
+
 def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of ``nodes`` (node, root, rest, n, sketch) in different groups that share a shingle early enough.
 
@@ -158,8 +168,8 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """
     members = nodes.join(sets, "node")
     # Any fixed order is exact, so counts by hash slot will do: at most SLOTS of them, whatever the data.
-    slot = F.pmod("shingle", F.lit(SLOTS)).alias("slot")
-    found = members.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toPandas()
+    found = (members.select("shingles").mapInArrow(_slot_counts, "slot long, count long")
+             .groupBy("slot").agg(F.sum("count").alias("count")).toPandas())
     counts = np.zeros(SLOTS, np.int64)
     counts[found["slot"].to_numpy(np.int64)] = found["count"]
     shared = nodes.sparkSession.sparkContext.broadcast(counts)
