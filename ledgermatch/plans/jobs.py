@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.operators import match, report, totals, validate
+from ledgermatch.operators import ledger, match, receivables, report, totals, validate
 from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement, check_headers as header_checks
 from ledgermatch.plans import exports
@@ -351,3 +351,21 @@ def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted load and payment method: payments, matched ones and amounts."""
     return report.payment_method_mix(_rec(spark, data_dir).details)
+
+
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted load, customer and currency: invoiced, paid, balance and open invoices."""
+    rec = _rec(spark, data_dir)
+    return receivables.customer_statements(rec.invoices, rec.payments)
+
+
+def propose_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every payment without an invoice, the invoice it most likely pays and on what basis."""
+    rec = _rec(spark, data_dir)
+    return receivables.propose_matches(rec.invoices, rec.payments, rec.quoted)
+
+
+def merge_uploads_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one ledger of all accepted loads, re-sent records replacing earlier ones, and reconcile it."""
+    run = loading.merge_loads(read_landing(spark, data_dir), _store(spark, data_dir))
+    return ledger.reconcile_across_loads(run.invoices(), run.payments())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import totals
+from ledgermatch.operators.ledger import newest_records
 from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
@@ -23,6 +24,7 @@ from ledgermatch.sources.snapshots import SnapshotStore
 
 LOAD_KIND = "load"
 CURRENT_KIND = "current"
+LEDGER_KIND = "ledger"
 
 
 @dataclass
@@ -111,6 +113,31 @@ def reload_tables(landing: Landing, store: SnapshotStore) -> StoredRun:
     return StoredRun(store, run_id)
 
 
+def merge_loads(landing: Landing, store: SnapshotStore) -> StoredRun:
+    """Store one ledger of all accepted loads, each record from the newest load that holds it."""
+    judge = LoadJudgement(landing)
+    judge.freeze_verdicts()
+    times = latest_file_times(landing.files)
+    run_id = store.new_run()
+    for name, key, records in (("invoices", "invoice_id", judge.accepted_invoices()),
+                               ("payments", "payment_id", judge.accepted_payments())):
+        newest = newest_records(records.join(times, "load_id"), key)
+        store.write(run_id, name, newest.select(*records.columns))
+    store.write(run_id, "loads", judge.accepted_loads())
+    store.commit(run_id, LEDGER_KIND)
+    return StoredRun(store, run_id)
+
+
+def replace_payments(run: StoredRun, payments: DataFrame) -> StoredRun:
+    """Publish the stored tables of ``run`` with corrected ``payments`` as the newest load run."""
+    store, run_id = run.store, run.store.new_run()
+    store.write(run_id, "invoices", run.invoices())
+    store.write(run_id, "payments", payments)
+    store.write(run_id, "loads", run.loads())
+    store.commit(run_id, LOAD_KIND)
+    return StoredRun(store, run_id)
+
+
 def latest_run(store: SnapshotStore, kind: str) -> StoredRun | None:
     run_id = store.latest(kind)
     return StoredRun(store, run_id) if run_id else None

@@ -42,10 +42,15 @@ def reconcile_report(spark: SparkSession, landing: Landing, store: SnapshotStore
     published over it, the summary is read from the view and the exceptions
     are exported; the exported count is read back from the written export.
     """
-    run = reload_tables(landing, store)
+    return report_stored(spark, reload_tables(landing, store), by_load=False)
+
+
+def report_stored(spark: SparkSession, run: StoredRun, by_load: bool = True) -> ReportOutcome:
+    """The same report from stored tables alone, with any corrections made in them; no upload is read."""
+    store = run.store
     rec = stored_reconciliation(run)
     view = publish_view(rec)
-    summary = report.ordered_summary(report.status_summary(view, by_load=False))
+    summary = report.ordered_summary(report.status_summary(view, by_load=by_load))
     export_run = store.new_run()
     path = store.path(export_run, "exceptions")
     exports.export_exceptions(run.loads(), rec.exceptions(), path)

@@ -419,3 +419,61 @@ SELECT load_id, payment_method, count(*) AS payments,
        sum(payment_amount)::DECIMAL(22,2) AS payment_total,
        coalesce(sum(payment_amount) FILTER (WHERE reconciliation_status <> 'matched'), 0)::DECIMAL(22,2) AS unmatched_total
 FROM details WHERE payment_id IS NOT NULL GROUP BY load_id, payment_method""", MATCHED)
+
+CUSTOMER_STATEMENTS_SQL = _with("""
+, settled AS (
+  SELECT i.load_id, i.customer_id, i.currency, i.amount,
+         coalesce((SELECT sum(p.amount) FROM acc_pay p
+                   WHERE p.load_id = i.load_id AND p.invoice_id = i.invoice_id AND p.currency = i.currency), 0) AS paid
+  FROM acc_inv i
+)
+SELECT load_id, customer_id, currency, count(*) AS invoice_count, sum(amount)::DECIMAL(22,2) AS invoiced,
+       sum(paid)::DECIMAL(22,2) AS paid, (sum(amount) - sum(paid))::DECIMAL(23,2) AS balance,
+       count(*) FILTER (WHERE amount <> paid) AS open_count
+FROM settled GROUP BY load_id, customer_id, currency""")
+
+PROPOSE_MATCHES_SQL = _with("""
+, orphans AS (
+  SELECT p.* FROM acc_pay p LEFT JOIN acc_inv i ON i.load_id = p.load_id AND i.invoice_id = p.invoice_id
+  WHERE i.invoice_id IS NULL
+),
+words AS (
+  SELECT DISTINCT load_id, invoice_id AS quoted_id, unnest(regexp_extract_all(invoice_id, '[A-Za-z0-9-]+')) AS word
+  FROM orphans
+),
+referred AS (
+  SELECT w.load_id, w.quoted_id, i.invoice_id,
+         row_number() OVER (PARTITION BY w.load_id, w.quoted_id ORDER BY i.due_date, i.invoice_id) AS place
+  FROM words w JOIN acc_inv i ON i.load_id = w.load_id AND lower(i.invoice_id) = lower(w.word)
+  WHERE regexp_full_match(i.invoice_id, '[A-Za-z0-9-]+')
+),
+same_amount AS (
+  SELECT i.load_id, i.amount, i.currency, i.invoice_id,
+         row_number() OVER (PARTITION BY i.load_id, i.amount, i.currency ORDER BY i.due_date, i.invoice_id) AS place
+  FROM acc_inv i LEFT JOIN (SELECT DISTINCT load_id, invoice_id FROM acc_pay) p
+    ON p.load_id = i.load_id AND p.invoice_id = i.invoice_id
+  WHERE p.invoice_id IS NULL
+)
+SELECT o.load_id, o.payment_id, o.invoice_id AS quoted_id,
+       coalesce(r.invoice_id, s.invoice_id) AS proposed_invoice_id,
+       CASE WHEN r.invoice_id IS NOT NULL THEN 'reference' WHEN s.invoice_id IS NOT NULL THEN 'amount' END AS basis
+FROM orphans o LEFT JOIN referred r ON r.load_id = o.load_id AND r.quoted_id = o.invoice_id AND r.place = 1
+LEFT JOIN same_amount s ON s.load_id = o.load_id AND s.amount = o.amount AND s.currency = o.currency AND s.place = 1""")
+
+MERGED_LEDGER_SQL = _with("""
+, arrived AS (SELECT load_id, max(received_at) AS at FROM files GROUP BY load_id),
+inv_kept AS (
+  SELECT i.* FROM acc_inv i JOIN arrived a USING (load_id)
+  QUALIFY row_number() OVER (PARTITION BY i.invoice_id ORDER BY a.at DESC, i.load_id DESC) = 1
+),
+pay_kept AS (
+  SELECT p.* FROM acc_pay p JOIN arrived a USING (load_id)
+  QUALIFY row_number() OVER (PARTITION BY p.payment_id ORDER BY a.at DESC, p.load_id DESC) = 1
+)
+SELECT coalesce(i.invoice_id, p.invoice_id) AS invoice_id, p.payment_id,
+       CASE WHEN i.invoice_id IS NULL THEN 'missing_invoice' WHEN p.payment_id IS NULL THEN 'missing_payment'
+            WHEN i.currency <> p.currency THEN 'currency_mismatch' WHEN i.amount <> p.amount THEN 'amount_mismatch'
+            ELSE 'matched' END AS reconciliation_status,
+       i.load_id AS invoice_load_id, p.load_id AS payment_load_id, i.amount AS invoice_amount,
+       p.amount AS payment_amount, (coalesce(p.amount, 0) - coalesce(i.amount, 0))::DECIMAL(13,2) AS amount_difference
+FROM inv_kept i FULL OUTER JOIN pay_kept p ON p.invoice_id = i.invoice_id""")

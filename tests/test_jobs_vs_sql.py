@@ -56,6 +56,9 @@ CASES = {
     "stream_exceptions": sql.EXCEPTIONS_SQL,
     "exception_aging": sql.EXCEPTION_AGING_SQL,
     "payment_method_mix": sql.PAYMENT_METHOD_MIX_SQL,
+    "customer_statements": sql.CUSTOMER_STATEMENTS_SQL,
+    "propose_matches": sql.PROPOSE_MATCHES_SQL,
+    "merge_uploads_into_ledger": sql.MERGED_LEDGER_SQL,
 }
 
 
