@@ -185,7 +185,8 @@ def probable_repeats(index: LineIndex) -> DataFrame:
             held |= CuckooFilter(np.frombuffer(table, np.uint16).reshape(-1, SLOTS)).contains(lines["key"].to_numpy())
         return lines.loc[held, columns]
 
-    hot = index.repeated.filter(F.col("n_lines") > HOT_LINES).select(*KEY)
+    # Stored first, so that Spark knows how few they are and need not shuffle all references to tell them apart.
+    hot = materialize(index.repeated.filter(F.col("n_lines") > HOT_LINES).select(*KEY), "frequent-lines")
     others = index.references.join(hot, KEY, "left_anti").select(columns).withColumn("shard", _shard(index.n_shards))
     return (others.groupBy("shard").cogroup(index.filters.groupBy("shard"))
             .applyInPandas(probe, index.references.schema)
