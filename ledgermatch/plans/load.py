@@ -75,6 +75,24 @@ def load_and_verify(landing: Landing, store: SnapshotStore) -> LoadOutcome:
     return LoadOutcome(run, verdicts, totals.control_totals(source, stored))
 
 
+def file_outcomes(landing: Landing, outcome: LoadOutcome) -> DataFrame:
+    """One row per uploaded file: its load's verdict, the records read from it and what was stored of them.
+
+    An accepted load has one file of each dataset, so its control totals are
+    those of its files.  Files of rejected loads store nothing and have no amounts.
+    """
+    lines = landing.invoice_rows.select("file_id", "line_no").unionByName(
+        landing.payment_rows.select("file_id", "line_no"))
+    read = lines.distinct().groupBy("file_id").agg(F.count("*").alias("read_rows"))
+    controls = outcome.controls.select("load_id", "dataset", "database_rows", "source_amount", "database_amount")
+    return (landing.files.select("file_id", "load_id", "dataset")
+            .join(outcome.verdicts.select("load_id", "accepted"), "load_id")
+            .join(read, "file_id", "left").join(controls, ["load_id", "dataset"], "left")
+            .select("file_id", "load_id", "dataset", "accepted",
+                    F.coalesce("read_rows", F.lit(0)).alias("source_rows"),
+                    F.coalesce("database_rows", F.lit(0)).alias("database_rows"), "source_amount", "database_amount"))
+
+
 def latest_file_times(files: DataFrame) -> DataFrame:
     return files.groupBy("load_id").agg(F.max("received_at").alias("latest_received_at"))
 
