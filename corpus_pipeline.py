@@ -16,6 +16,10 @@ from ledgermatch.llm import byte_bpe, decontamination, line_dedup, near_dedup, q
 from ledgermatch.session import materialize
 
 
+#: Documents that share this percentage of their shingles are near-duplicates.
+NEAR_PERCENT = 80
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the documents in ``rejected`` (doc_id), which is stored first so that its size is known."""
     return docs.join(materialize(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(
@@ -35,7 +39,7 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return _without(docs, near_dedup.group_near_duplicates(docs).filter(~F.col("kept")))
+    return _without(docs, near_dedup.group_near_duplicates(docs, NEAR_PERCENT).filter(~F.col("kept")))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

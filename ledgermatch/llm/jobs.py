@@ -50,7 +50,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
-    return near_dedup.group_near_duplicates(_table(spark, data_dir, "documents"))
+    return near_dedup.group_near_duplicates(_table(spark, data_dir, "documents"), threshold=85)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

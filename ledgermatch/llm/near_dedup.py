@@ -15,6 +15,7 @@ two sets above the threshold must share.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,20 +29,19 @@ from ledgermatch.llm.batches import per_text
 from ledgermatch.session import materialize
 
 SHINGLE_WORDS = 5
-#: Two documents are linked if their sets share this percentage of their union.
+#: Two documents are linked if their sets share this percentage of their union, unless the caller names another.
 THRESHOLD = 85
 
-#: 25 bands of 5 samples miss a pair at the threshold with a chance of 4 in 10 million.
-BANDS, BAND_SAMPLES = 25, 5
-SKETCH_WORDS = 4
-#: Most differing bits, of 256, between the sketches of linked sets: about 5 standard deviations past the mean.
-MAX_SKETCH_BITS = 66
+BAND_SAMPLES = 5
+#: The bands may miss a pair at the threshold with this chance.
+MISSED = 5e-7
+#: The sketch folds so many samples into so many words of 64 bits.
+SKETCH_SAMPLES, SKETCH_WORDS = 125, 4
 #: Buckets up to this size are compared pairwise.
 SMALL_BUCKET = 50
 #: Hash slots that stand for the documents to read again; bounds what is broadcast for it.
 SLOTS = 1 << 20
 
-_ODD = (np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_SAMPLES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_KNOWN = 150_000
 
@@ -80,32 +80,53 @@ def shingler() -> Callable[[str], np.ndarray]:
     return shingles
 
 
-def summary(shingles: np.ndarray) -> tuple:
-    """Set size, two hashes of the whole set, band keys and odd sketch."""
+def band_count(threshold: int) -> int:
+    """How many bands it takes to miss a pair at ``threshold`` with a chance of MISSED at most."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(threshold / 100) ** BAND_SAMPLES))
+
+
+def max_sketch_bits(threshold: int) -> int:
+    """Most differing bits between the sketches of linked sets: 5 standard deviations past the mean at ``threshold``."""
+    bits, share = 64 * SKETCH_WORDS, threshold / 100
+    # Each sample that differs flips one bit in either sketch.
+    flips = 2 * SKETCH_SAMPLES * (1 - share)
+    even = math.exp(-2 * flips / bits)
+    variance = (4 * even ** 2 * SKETCH_SAMPLES * share * (1 - share)
+                + bits / 4 * (1 - even ** 2) - flips * even ** 2)
+    return math.ceil(bits / 2 * (1 - even) + 5 * math.sqrt(variance))
+
+
+def multipliers(bands: int) -> np.ndarray:
+    """The odd factors whose products with the shingles give the samples."""
+    count = max(bands * BAND_SAMPLES, SKETCH_SAMPLES)
+    return (np.random.default_rng(5).integers(0, 1 << 63, count, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+
+
+def summary(shingles: np.ndarray, bands: int, factors: np.ndarray) -> tuple:
+    """Set size, two hashes of the whole set, keys of so many bands and odd sketch."""
     if not len(shingles):
         return 0, None, None, None, None
-    samples = np.full(len(_ODD), ~np.uint64(0))
+    samples = np.full(len(factors), ~np.uint64(0))
     for part in np.array_split(shingles, len(shingles) // 4096 + 1):
-        samples = np.minimum(samples, (part[None, :] * _ODD[:, None]).min(axis=1))
-    number = np.arange(1, BANDS + 1, dtype=np.uint64)
-    bands = number * _MIX
-    for column in samples.reshape(BANDS, BAND_SAMPLES).T:
-        bands = _mixed(bands * _MIX + column)
-    bit = _mixed(samples + np.arange(len(samples), dtype=np.uint64) * _MIX) >> np.uint64(56)
+        samples = np.minimum(samples, (part[None, :] * factors[:, None]).min(axis=1))
+    keys = np.arange(1, bands + 1, dtype=np.uint64) * _MIX
+    for column in samples[:bands * BAND_SAMPLES].reshape(bands, BAND_SAMPLES).T:
+        keys = _mixed(keys * _MIX + column)
+    bit = _mixed(samples[:SKETCH_SAMPLES] + np.arange(SKETCH_SAMPLES, dtype=np.uint64) * _MIX) >> np.uint64(56)
     odd = np.bincount(bit.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
     whole = xxhash.xxh128_intdigest(shingles.tobytes())
     halves = np.array([whole >> 64, whole & (2 ** 64 - 1)], np.uint64).view(np.int64)
-    return len(shingles), int(halves[0]), int(halves[1]), bands.view(np.int64), sketch
+    return len(shingles), int(halves[0]), int(halves[1]), keys.view(np.int64), sketch
 
 
-def _alike(a: str, b: str) -> Column:
+def _alike(a: str, b: str, threshold: int) -> Column:
     """Whether two sets can reach the threshold by their sizes and sketches."""
-    sizes = ((100 * F.col(f"{a}.n") >= THRESHOLD * F.col(f"{b}.n"))
-             & (100 * F.col(f"{b}.n") >= THRESHOLD * F.col(f"{a}.n")))
+    sizes = ((100 * F.col(f"{a}.n") >= threshold * F.col(f"{b}.n"))
+             & (100 * F.col(f"{b}.n") >= threshold * F.col(f"{a}.n")))
     bits = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)),
                F.lit(0))
-    return sizes & (bits <= MAX_SKETCH_BITS)
+    return sizes & (bits <= max_sketch_bits(threshold))
 
 
 def rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -119,12 +140,12 @@ def rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
             .join(ids, "doc_id", "left_semi").drop("slot"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
-    return pairs.join(left, "a").join(right, "b").filter(100 * shared >= THRESHOLD * union).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter(100 * shared >= threshold * union).select("a", "b")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -159,7 +180,7 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(counts[slots])], names=["slot", "count"])
 
 
-def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Pairs of ``nodes`` (node, root, rest, n, sketch) in different groups that share a shingle early enough.
 
     With shingles ordered by rarity, two sets over the threshold share one
@@ -178,7 +199,7 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     def rarest(sets: pd.Series) -> pd.Series:
         def prefix(shingles: np.ndarray) -> np.ndarray:
             order = np.lexsort((shingles, shared.value[shingles % SLOTS]))
-            return shingles[order][:len(shingles) * (100 - THRESHOLD) // 100 + 1]
+            return shingles[order][:len(shingles) * (100 - threshold) // 100 + 1]
         return sets.map(prefix)
 
     rows = (members.select("node", "root", "rest", "n", "sketch", rarest("shingles").alias("prefix"))
@@ -187,27 +208,29 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     rows = materialize(rows, "rare-shingles")
     left, right = rows.filter("rest").alias("l"), rows.alias("r")
     most = F.least(F.col("l.n") - F.col("l.at"), F.col("r.n") - F.col("r.at"))
-    reaches = (100 + THRESHOLD) * most >= THRESHOLD * (F.col("l.n") + F.col("r.n"))
+    reaches = (100 + threshold) * most >= threshold * (F.col("l.n") + F.col("r.n"))
     return left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.root") != F.col("r.root"))
-                     & reaches & _alike("l", "r")
+                     & reaches & _alike("l", "r", threshold)
                      # A pair comes up once, at its first common shingle.
                      & ~F.arrays_overlap("l.before", "r.before")
                      ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``documents`` (doc_id, text).
 
-    Documents are linked if their sets share THRESHOLD percent of their union,
-    and component_id is the smallest doc_id reachable over links.  ``kept``
+    Documents are linked if their sets share ``threshold`` percent (1 to 99) of
+    their union, and component_id is the smallest doc_id reachable over links.  ``kept``
     marks that document.  Null and empty texts have no shingles and are linked
     with nothing.  Rows repeated under one id are one document and share its
     result; a row without an id is a component of its own, with a null id,
     and kept.  Other columns are ignored.
     """
+    bands = band_count(threshold)
+
     def summarise():
-        shingles = shingler()
-        return lambda text: summary(shingles(text))
+        shingles, factors = shingler(), multipliers(bands)
+        return lambda text: summary(shingles(text), bands, factors)
 
     def full_sets():
         shingles = shingler()
@@ -231,9 +254,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = nodes.select("node", "n", "sketch")
     to_hub = members.join(hubs, "band").filter("node != hub").select("node", "hub").distinct()
     pairs = (to_hub.join(sketches.alias("x"), "node")
-             .join(sketches.withColumnRenamed("node", "hub").alias("y"), "hub").filter(_alike("x", "y"))
+             .join(sketches.withColumnRenamed("node", "hub").alias("y"), "hub").filter(_alike("x", "y", threshold))
              .select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    links = materialize(verified(pairs, sets), "links")
+    links = materialize(verified(pairs, sets, threshold), "links")
 
     roots = connected(links)
     placed = (members.join(hubs, "band").join(roots, "node", "left")
@@ -247,14 +270,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     apart = materialize(placed.join(open_bands, "band", "left_semi").join(sketches, "node"), "apart")
     small = apart.filter(F.col("size") <= SMALL_BUCKET)
     near = small.filter("rest").alias("l").join(
-        small.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.root") != F.col("r.root")) & _alike("l", "r")
+        small.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.root") != F.col("r.root")) & _alike("l", "r", threshold)
     ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     large = (apart.filter(F.col("size") > SMALL_BUCKET).groupBy("node")
              .agg(F.any_value("root").alias("root"), F.bool_or("rest").alias("rest"), F.any_value("n").alias("n"),
                   F.any_value("sketch").alias("sketch")))
-    more = (near.unionByName(_rare_shingle_pairs(large, sets))
+    more = (near.unionByName(_rare_shingle_pairs(large, sets, threshold))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    roots = connected(links.unionByName(verified(more, sets)))
+    roots = connected(links.unionByName(verified(more, sets, threshold)))
 
     classes = (nodes.join(roots, "node", "left")
                .select("high", "low", F.coalesce("root", "node").alias("component")))

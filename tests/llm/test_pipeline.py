@@ -21,3 +21,11 @@ def test_stages_take_effect(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in got} == set(clean)
     assert all(r["exact"] and r["ids"] for r in got)
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(204)]  # 200 shingles; each changed word far from the others costs five
+    changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    rows = [(1, changed()), (2, changed(20, 60, 100, 140)), (3, changed(30, 50, 70, 90, 110, 130, 150))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # 180 of 220 shared (82 %), and 165 of 235 (70 %)
+    assert {r["doc_id"] for r in corpus_pipeline.near_deduplication(spark, docs, "").collect()} == {1, 3}
