@@ -9,9 +9,10 @@ first part decodes to the JSON header of a signed token.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,10 +24,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 of at least 48 characters, in one run or in the wrapped lines of a key file.
+#: Base64 that opens with at least KEY_LINE characters, in one run or in the wrapped lines of a key file.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{48,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+KEY_LINE = 48
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
+OPENSSH_LETTERS = base64.b64encode(OPENSSH_MAGIC).decode()
 
 #: The order in which kinds are listed where spans start together.
 KINDS = ("assign", "access", "hex", "signed_token", "private_key", "encoded_key")
@@ -94,13 +98,67 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def base64_key(run: str) -> str | None:
-    """The key kind of a base64 run, which may be wrapped in lines."""
-    letters = "".join(run.split()).rstrip("=")
-    try:
-        return key_kind(base64.b64decode(letters + "=" * (-len(letters) % 4), validate=True))
-    except binascii.Error:
-        return None
+def der_size(head: bytes) -> int:
+    """How many bytes the DER sequence that opens with ``head`` (6 bytes) takes; 0 if it is none."""
+    if head[0] != 0x30:
+        return 0
+    if head[1] < 0x80:
+        return 2 + head[1]
+    n = head[1] & 0x7F
+    return 2 + n + int.from_bytes(head[2:2 + n], "big") if 1 <= n <= 4 else 0
+
+
+def openssh_size(data: bytes) -> int:
+    """How many bytes the OpenSSH private key at the start of ``data`` takes by its own lengths."""
+    number = lambda at: int.from_bytes(data[at:at + 4], "big")
+    at = len(OPENSSH_MAGIC)
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + number(at)
+    keys, at = number(at), at + 4
+    for _ in range(keys + 1):  # the public keys and the private part
+        if at >= len(data):
+            break
+        at += 4 + number(at)
+    return at
+
+
+def base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of every key in base64.
+
+    A run of wrapped lines can go on past a key without padding, into the next
+    line of text or another key, and can begin before it.  So a key may start
+    at any line of a run, and ends at the line end that its own lengths give.
+    """
+    for run in BASE64.finditer(text):
+        lines = list(BASE64_LINE.finditer(text, *run.span()))
+        letters = "".join(line[0] for line in lines)
+        starts = [0, *accumulate(len(line[0]) for line in lines)]
+        ends = dict(zip(starts[1:], (line.end() for line in lines))) | {len(letters): run.end()}
+        done = 0
+        for at, line in zip(starts, lines):
+            if at < done or len(line[0]) < KEY_LINE:
+                continue
+            if letters.startswith(OPENSSH_LETTERS, at):
+                data = _decoded(letters[at:])
+                end = at + _letters_of(openssh_size(data))
+                if end not in ends:  # cut short or damaged, but still a key
+                    end = len(letters)
+            else:
+                end = at + _letters_of(der_size(_decoded(letters[at:at + 8])))
+            if end > at and end in ends and (kind := key_kind(_decoded(letters[at:end]))):
+                yield kind, line.start(), ends[end]
+                done = end
+
+
+def _letters_of(size: int) -> int:
+    """How many base64 letters, without padding, ``size`` bytes take."""
+    return -(-size * 4 // 3)
+
+
+def _decoded(letters: str) -> bytes:
+    """The whole bytes in unpadded base64."""
+    whole = len(letters) - (len(letters) % 4 == 1)
+    return base64.b64decode(letters[:whole] + "=" * (-whole % 4))
 
 
 def find_spans(text: str) -> list[Span]:
@@ -110,10 +168,10 @@ def find_spans(text: str) -> list[Span]:
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "eyJ" in text:
         found += [Span(m.start(), 3, m.end()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
-    for pattern, decoded in ((BASE64, base64_key), (HEX_BYTES, lambda run: key_kind(bytes.fromhex(run)))):
-        for m in pattern.finditer(text):
-            if kind := decoded(m[0]):
-                found.append(Span(m.start(), KINDS.index(kind), m.end()))
+    found += [Span(start, KINDS.index(kind), end) for kind, start, end in base64_keys(text)]
+    for m in HEX_BYTES.finditer(text):
+        if kind := key_kind(bytes.fromhex(m[0])):
+            found.append(Span(m.start(), KINDS.index(kind), m.end()))
     return sorted(found)
 
 

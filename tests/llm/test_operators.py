@@ -5,6 +5,7 @@ All texts, keys and tokens are made up for the tests.
 
 import base64
 import json
+import textwrap
 
 import numpy as np
 
@@ -30,6 +31,23 @@ def test_keys_are_reported_by_their_structure():
     assert not found(base64.b64encode(bytes(range(1, 200))).decode())
 
 
+def test_unpadded_keys_end_where_their_lengths_say():
+    wrap = lambda data: "\n".join(textwrap.wrap(base64.b64encode(data).decode(), 64))
+    key = wrap(_der(0x30, _der(2, b"\0") + _der(2, bytes(range(1, 200))) + _der(2, b"\1\0\1") + _der(4, b"xy")))
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    openssh = wrap(secrets.OPENSSH_MAGIC + field(b"none") + field(b"none") + field(b"") + b"\0\0\0\1"
+                   + field(b"p" * 51) + field(b"s" * 139))
+    assert not key.endswith("=") and not openssh.endswith("=")
+    for parts in ([key, "word and more"], [key, key, "word"], [openssh, key], [openssh, openssh, "word"],
+                  ["z" * 50, key, "y" * 70], [key, "short", key]):
+        text, spans, at = "\n".join(parts), [], 0
+        for part in parts:
+            if part in (key, openssh):
+                spans.append(f"private_key:{at}:{at + len(part)}")
+            at += len(part) + 1
+        assert [s.label for s in secrets.find_spans(text)] == spans
+
+
 def test_signed_tokens_need_a_json_header():
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
     assert [s.label for s in secrets.find_spans(f"x {part({'alg': 'HS256'})}.{part({'sub': 1})}.c2ln")][0].startswith("signed")
