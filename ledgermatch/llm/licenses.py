@@ -9,7 +9,7 @@ neighbours are merged before the span is verified.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -37,10 +37,20 @@ NOTICES = {
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
            "General Public License as published by the Free Software Foundation",
     "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike International License",
+    "cc-by": "This work is licensed under a Creative Commons Attribution License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives License",
+    "cc": "This work is licensed under a Creative Commons License",
     "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
                  "modify, publish, use, compile, sell, or distribute this software",
 }
 
+#: What follows the words "creative commons" where a notice names its licence: the terms, spelled out or short.
+CREATIVE_TERMS = (r"^(attribution|by)( non ?commercial| nc| no ?deriv(ative|atives|s)?( works)?| nd| share ?alike| sa)*"
+                  r"(?= |$)")
+
 GRAM_WORDS = 3
 #: Diagonals at most this many words apart belong to one notice.
 DIAGONAL_GAP = 4
@@ -61,12 +71,22 @@ def template_grams(spark: SparkSession) -> DataFrame:
             .select("template", "label", "exact", "n_grams", "offset", "tokens", F.xxhash64("tokens").alias("gram")))
 
 
+def _creative_label(following: Column) -> Column:
+    """The label of the Creative Commons licence whose name goes on with the words ``following``."""
+    terms = F.regexp_extract(F.array_join(following, " "), CREATIVE_TERMS, 0)
+    part = lambda pattern, label: F.when(terms.rlike(pattern), label).otherwise("")
+    return F.when(terms == "", "cc").otherwise(F.concat(
+        F.lit("cc-by"), part("commercial| nc", "-nc"), part("deriv| nd", "-nd"), part("alike| sa", "-sa")))
+
+
 def find_licenses(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text) with the licence marks found in it.
 
     Returns doc_id, n_words, places (sorted structs of start, end, label, exact
     and score; end exclusive, in words from 0).  ``exact`` places are whole
     phrases; the others are notices with the share of their k-grams found.
+    Creative Commons notices differ in few words, so theirs must name the very
+    licence of the label; ``cc`` stands for those that name none.
     Null and empty texts have no words and no places.  Repeated rows each get a
     result row, and other columns are ignored.
     """
@@ -76,14 +96,20 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     # The templates are the fixed texts above, a few hundred rows.
     rows = word_positions(texts, sizes, first=-1).join(F.broadcast(template_grams(spark)), "gram", "left")
     same = F.slice("words", F.greatest(F.col("pos"), F.lit(0)) + 1, F.size("tokens")) == F.col("tokens")
+    # Where "commons" stands in the k-gram; the words after it tell the licence.
+    commons = F.array_position("tokens", "commons").cast("int")
+    named = F.when(F.col("label").startswith("cc") & ~F.col("exact"), (commons > 0) & (
+        _creative_label(F.slice("words", F.greatest(F.col("pos"), F.lit(0)) + commons + 1, 8)) == F.col("label"))
+    ).otherwise(True)
     votes = rows.filter((F.col("pos") == -1) | same).select(
         "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), "template", "label", "exact", "n_grams",
-        "offset", "pos", F.size("tokens").alias("size"), (F.col("pos") - F.col("offset")).alias("diagonal"))
+        "offset", "pos", F.size("tokens").alias("size"), (F.col("pos") - F.col("offset")).alias("diagonal"),
+        named.alias("named"))
 
     key = ["doc_id", "text_hash"]
     diagonals = votes.groupBy(*key, "template", "label", "exact", "n_grams", "diagonal").agg(
         F.max("n_words").alias("n_words"), F.count("*").cast("int").alias("votes"),
-        F.collect_set("offset").alias("offsets"), F.min("pos").alias("first"),
+        F.collect_set("offset").alias("offsets"), F.bool_or("named").alias("named"), F.min("pos").alias("first"),
         F.max(F.col("pos") + F.col("size")).alias("end"))
     along = W.partitionBy(*key, "template").orderBy("diagonal")
     far = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(DIAGONAL_GAP)
@@ -92,7 +118,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
              .groupBy(*key, "template", "label", "exact", "n_grams", "band")
              .agg(F.max("n_words").alias("n_words"), F.sum("votes").cast("int").alias("copies"),
                   F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("covered"),
-                  F.min("first").alias("start"), F.max("end").alias("end")))
+                  F.bool_or("named").alias("named"), F.min("first").alias("start"), F.max("end").alias("end")))
     score = F.col("covered") / F.col("n_grams")
     place = F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"),
                      "label", "exact", score.alias("score"))
@@ -100,6 +126,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
             .agg(F.max("n_words").alias("n_words"),
                  F.max(F.when(F.col("template").isNull(), F.col("copies"))).alias("copies"),
                  F.array_sort(F.collect_list(F.when(
-                     score >= F.when(F.col("exact"), 1.0).otherwise(NOTICE_COVERAGE), place))).alias("places"))
+                     F.col("named") & (score >= F.when(F.col("exact"), 1.0).otherwise(NOTICE_COVERAGE)), place)))
+                 .alias("places"))
             .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
             .select("doc_id", "n_words", "places"))

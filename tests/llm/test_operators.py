@@ -64,6 +64,18 @@ def test_notices_survive_changed_words(spark):
     assert places[2] == []
 
 
+def test_creative_commons_notices_are_told_apart(spark):
+    names = {"Attribution 4.0 International": "cc-by", "Attribution-ShareAlike 4.0 International": "cc-by-sa",
+             "Attribution-NonCommercial 4.0 International": "cc-by-nc", "Attribution-NoDerivs 3.0 Unported": "cc-by-nd",
+             "Attribution-Non-Commercial-Share Alike 3.0": "cc-by-nc-sa", "BY-NC-ND 4.0": "cc-by-nc-nd",
+             "Attribution-Noncommercial-No Derivative Works 3.0 United States": "cc-by-nc-nd", "": "cc"}
+    rows = [(i, f"Some text. This work is licensed under a Creative Commons {name} License. Share it.")
+            for i, name in enumerate(names)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: [p["label"] for p in r["places"]] for r in found} == {
+        i: [label] for i, label in enumerate(names.values())}
+
+
 def test_cuckoo_filter_forgets():
     keys = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63 - 1, 3000)
     table = line_dedup.CuckooFilter.sized(len(keys))
