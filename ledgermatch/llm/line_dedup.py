@@ -165,8 +165,12 @@ def build_index(documents: DataFrame) -> LineIndex:
 
 def add_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
     """``index`` with more documents; their ids must be new."""
-    return _revised(materialize(index.references.unionByName(line_references(documents)), "line-references"),
-                    index, index.n_shards)
+    references = materialize(index.references.unionByName(line_references(documents)), "line-references")
+    needed = math.ceil(references.count() / SHARD_LINES)
+    if needed > index.n_shards:
+        # Every key changes its shard, so the filters are made anew; twice the shards, at least, keep that rare.
+        return _revised(references, None, max(needed, 2 * index.n_shards))
+    return _revised(references, index, index.n_shards)
 
 
 def remove_documents(index: LineIndex, ids: DataFrame) -> LineIndex:

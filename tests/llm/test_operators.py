@@ -98,6 +98,18 @@ def test_removing_documents_brings_lines_back(spark):
     assert line_dedup.probable_repeats(index).count() == 2
 
 
+def test_shards_grow_with_the_index(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 50)
+    lines = lambda ids: spark.createDataFrame(
+        [(i, "\n".join(f"line number {(i * 7 + n) % 300}" for n in range(20))) for i in ids], DOCS)
+    index = line_dedup.build_index(lines(range(2)))
+    grown = line_dedup.add_documents(index, lines(range(2, 40)))
+    assert index.n_shards == 1 and grown.n_shards == 16
+    assert grown.filters.count() == grown.filters.select("shard").distinct().count() > 8
+    dropped = lambda index: {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(lines(range(40)), index).collect()}
+    assert dropped(grown) == dropped(line_dedup.build_index(lines(range(40))))
+
+
 def test_selected_records_are_read_by_range(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"page {i} " * (i + 1)) for i in range(50)],
                                   "page_id long, url string, html string")
