@@ -126,8 +126,8 @@ def _update_filter(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
     """One shard after its ``changes``: keys to forget (-1) and to add (1)."""
     tables = [CuckooFilter(np.frombuffer(t, np.uint16).reshape(-1, SLOTS).copy())
               for t in (old["tables"].iloc[0] if len(old) else [])]
-    for key in changes["key"][changes["change"] < 0]:
-        any(table.remove(np.array([key])) for table in tables)
+    for key in changes["key"][changes["change"] < 0]:  # only where there is one table
+        tables[0].remove(np.array([key]))
     left = changes["key"][changes["change"] > 0].to_numpy()
     for table in tables:
         left = table.add(left)
@@ -145,14 +145,19 @@ def _revised(references: DataFrame, index: LineIndex | None, n_shards: int) -> L
                                      F.max("doc_id").alias("last_doc"))
         .filter("first_doc < last_doc").drop("last_doc"), "repeated-lines")
     spark = references.sparkSession
+    change = lambda lines, by: lines.select("key", F.lit(by).alias("change"), _shard(n_shards).alias("shard"))
     if index is None:
-        filters, changes = spark.createDataFrame([], FILTERS), repeated.select("key", F.lit(1).alias("change"))
+        filters, changes = spark.createDataFrame([], FILTERS), change(repeated, 1)
     else:
-        filters = index.filters
-        changes = (repeated.join(index.repeated, KEY, "left_anti").select("key", F.lit(1).alias("change"))
-                   .unionByName(index.repeated.join(repeated, KEY, "left_anti")
-                                .select("key", F.lit(-1).alias("change"))))
-    filters = (filters.groupBy("shard").cogroup(changes.withColumn("shard", _shard(n_shards)).groupBy("shard"))
+        gone = materialize(change(index.repeated.join(repeated, KEY, "left_anti"), -1), "lines-to-forget")
+        # With several tables, a key could take another line's entry out of the wrong one: such shards are made anew.
+        anew = materialize(index.filters.filter(F.size("tables") > 1).select("shard").join(gone, "shard", "left_semi"),
+                           "shards-to-remake")
+        filters = index.filters.join(anew, "shard", "left_anti")
+        changes = (change(repeated.join(index.repeated, KEY, "left_anti"), 1).unionByName(gone)
+                   .join(anew, "shard", "left_anti").select("key", "change", "shard")
+                   .unionByName(change(repeated, 1).join(anew, "shard", "left_semi").select("key", "change", "shard")))
+    filters = (filters.groupBy("shard").cogroup(changes.groupBy("shard"))
                .applyInPandas(_update_filter, FILTERS))
     return LineIndex(references, repeated, materialize(filters, "line-filters"), n_shards)
 

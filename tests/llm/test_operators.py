@@ -110,6 +110,22 @@ def test_shards_grow_with_the_index(spark, monkeypatch):
     assert dropped(grown) == dropped(line_dedup.build_index(lines(range(40))))
 
 
+def test_removal_spares_other_lines_of_a_grown_shard(spark):
+    # Made-up keys with one fingerprint that share their buckets in the small table, but not in the large one.
+    stays, goes = 1 << 50, (1 << 50) + 64
+    small, large = line_dedup.CuckooFilter.sized(4), line_dedup.CuckooFilter.sized(1000)
+    small.add(np.array([stays]))
+    large.add(np.array([goes]))
+    rows = [(d, 0, 0, key, key) for key in (stays, goes) for d in (1, 2)]
+    references = spark.createDataFrame(rows, "doc_id long, text_hash long, at int, key long, check long")
+    repeated = spark.createDataFrame([(k, k, 2, 1) for k in (stays, goes)],
+                                     "key long, check long, n_lines long, first_doc long")
+    filters = spark.createDataFrame([(0, [bytearray(t.table.tobytes()) for t in (small, large)])], line_dedup.FILTERS)
+    index = line_dedup.LineIndex(references, repeated, filters, 1)
+    left = line_dedup._revised(references.filter(f"key = {stays} or doc_id = 1"), index, 1)
+    assert stays in {r["key"] for r in line_dedup.probable_repeats(left).collect()}
+
+
 def test_selected_records_are_read_by_range(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"page {i} " * (i + 1)) for i in range(50)],
                                   "page_id long, url string, html string")
