@@ -32,8 +32,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that an earlier document holds; a document left without lines stays, empty."""
+    """Drops lines that an earlier document holds, and documents that this leaves without words."""
     kept = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
+    kept = kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\n\v\f\r")) != ""))
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -29,3 +29,11 @@ def test_near_copies_from_80_percent_on_are_dropped(spark):
     rows = [(1, changed()), (2, changed(20, 60, 100, 140)), (3, changed(30, 50, 70, 90, 110, 130, 150))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")  # 180 of 220 shared (82 %), and 165 of 235 (70 %)
     assert {r["doc_id"] for r in corpus_pipeline.near_deduplication(spark, docs, "").collect()} == {1, 3}
+
+
+def test_documents_emptied_by_line_dedup_are_dropped(spark):
+    rows = [(1, "a line of its own\nand another one", 0), (2, "and another one\n \nA line of its own", 0), (3, "", 0),
+            (4, "a line of its own\nshort", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.line_deduplication(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {1: rows[0][1], 3: "", 4: "short"}
