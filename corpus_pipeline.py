@@ -33,9 +33,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that an earlier document holds, and documents that this leaves without words."""
-    kept = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
+    # The other columns travel in one, so that none can be taken for the counts of lines.
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others), line_dedup.build_index(docs))
     kept = kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\n\v\f\r")) != ""))
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return kept.select("doc_id", "text", "others.*").withColumn(
+        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

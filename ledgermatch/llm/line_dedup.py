@@ -214,15 +214,14 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     be in the index.
     """
     dropped = (probable_repeats(index).join(index.repeated, KEY).filter("doc_id > first_doc")
-               .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("drop"))
-               .withColumnRenamed("doc_id", "d"))
+               .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("drop")))
     added = StructType([StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     schema = StructType(documents.schema.fields + added.fields)
     text_at = documents.columns.index("text")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, drops = batch.columns
+            columns, drops = batch.column(0).flatten(), batch.column(1)
             texts, counts = [], []
             for text, drop in zip(columns[text_at], drops):
                 lines, gone = (text.as_py() or "").split("\n"), set(drop.as_py() or ())
@@ -234,7 +233,7 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
                 [*columns, *(pa.array([c[i] for c in counts], pa.int64()) for i in range(2))], names=schema.names)
 
     # The lists of places are far smaller than the texts, so they are hashed and the texts need no sort.
-    here = documents.withColumn("text_hash_", F.xxhash64("text"))
-    return (here.join(dropped.hint("shuffle_hash"),
-                      (F.col("doc_id") == F.col("d")) & (F.col("text_hash_") == F.col("text_hash")), "left")
-            .select(*(documents[c] for c in documents.columns), "drop").mapInArrow(rebuild, schema))
+    # Each row travels in one column, so that its names cannot clash with those of the join.
+    here = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return (here.join(dropped.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+            .select("row", "drop").mapInArrow(rebuild, schema))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from ledgermatch.llm import line_dedup
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -37,3 +38,15 @@ def test_documents_emptied_by_line_dedup_are_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     kept = corpus_pipeline.line_deduplication(spark, docs, "").collect()
     assert {r["doc_id"]: r["text"] for r in kept} == {1: rows[0][1], 3: "", 4: "short"}
+
+
+def test_line_dedup_passes_columns_of_any_name(spark):
+    names = ["d", "drop", "text_hash", "n_lines", "n_dropped", "others", "row"]
+    rows = [(1, "a line of its own", 17, *names), (2, "a line of its own\nshort", 23, *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "n_chars", *names])
+    kept = corpus_pipeline.line_deduplication(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "short", 5, *names)]
+    plain = docs.drop("n_lines", "n_dropped")
+    counted = line_dedup.drop_repeated_lines(plain, line_dedup.build_index(plain))
+    assert {(r["drop"], r["n_lines"], r["n_dropped"]) for r in counted.collect()} == {("drop", 1, 0), ("drop", 2, 1)}
