@@ -1,7 +1,7 @@
-"""The operators applied to the stored tables ``documents``, ``benchmark`` and ``pages``.
+"""The operators applied to the stored tables ``documents``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Each job takes a session and the folder that holds the tables, and returns one
-row per document or page, with digests in place of long results.
+Each job takes a session and the folder that holds the tables, and returns the
+rows of its table with what was found, with digests in place of long results.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import (byte_bpe, decontamination, languages, licenses, line_dedup, near_dedup, quality, secrets,
-                             token_counts, warc)
+                             token_counts, vector_dedup, warc, whitening)
 from ledgermatch.session import materialize, work_root
 
 TOKEN_LIMIT = 4096
@@ -105,3 +105,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit_languages(documents.filter(~held_out))
     return (languages.identify_languages(documents, model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates each embedding belongs to among those of its label, and which one to keep."""
+    return vector_dedup.group_vectors(_table(spark, data_dir, "embeddings"), similarity=0.98)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the four leading directions of all, whitened."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"), n_components=4, steps_per_unit=256)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
