@@ -37,7 +37,7 @@ LENGTH = N_LETTERS
 LEAF_WORDS = 256
 #: Words, about, whose part of the tree one task grows.
 PART_WORDS = 50_000
-#: Most words from which the top of the tree is grown.
+#: Most words, about, from which the top of the tree is grown.
 SAMPLE_WORDS = 100_000
 FREE, SPENT = -1, -2
 
@@ -112,7 +112,8 @@ def _leaf_of(tree: Tree, points: np.ndarray) -> np.ndarray:
 def _grown(words: DataFrame) -> Tree:
     """The tree over all ``words``; what reaches the driver is the sample and one node for about every hundred words."""
     n_words = words.count()
-    sample = [r["word"] for r in words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect()]
+    share = -(-n_words // SAMPLE_WORDS) or 1
+    sample = [r["word"] for r in words.select("word").filter(F.pmod(F.xxhash64("word"), F.lit(share)) == 0).collect()]
     parts = -(-n_words // PART_WORDS) or 1
     top = grow(letter_counts(sample), -(-len(sample) // parts))
 
