@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from ledgermatch.llm.near_dedup import connected
 from ledgermatch.session import materialize
 
-#: Vectors, at most, from which the codebooks are trained and the traversal is calibrated.
+#: Vectors, about at most, from which the codebooks are trained and the traversal is calibrated.
 SAMPLE_ROWS = 20_000
 #: Partners at the similarity threshold, simulated to find out how far the traversal has to go.
 PROBES = 4_000
@@ -217,7 +217,8 @@ def group_vectors(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
 
 def _links(nodes: DataFrame, n_nodes: int, similarity: float) -> DataFrame:
     """node, links and ``to`` for the vectors of one size."""
-    sample = nodes.select("vector").orderBy("high", "low").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
+    share = -(-n_nodes // SAMPLE_ROWS)
+    sample = nodes.filter(F.pmod("high", F.lit(share)) == 0).select("vector").toArrow()["vector"].combine_chunks()
     grid = nodes.sparkSession.sparkContext.broadcast(fit_grid(_unit(sample), n_nodes, similarity))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
