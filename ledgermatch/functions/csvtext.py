@@ -27,6 +27,7 @@ def csv_field(value: Column, data_type: DataType | None = None) -> Column:
 
 
 def csv_line(df, fields) -> Column:
-    """One CSV line from the named columns of ``df``, in the given order."""
+    """One CSV line from the named columns of ``df``, in the given order; a column it lacks is an empty field."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return F.concat_ws(",", *[csv_field(F.col(name), types[name]) for name in fields])
+    return F.concat_ws(",", *[csv_field(F.col(name), types[name]) if name in types else F.lit("")
+                              for name in fields])

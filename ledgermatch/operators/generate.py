@@ -124,12 +124,17 @@ def inject_anomalies(spark: SparkSession, count: int, seed: int = DEFAULT_SEED,
 
 def check_generated_shape(spark: SparkSession, count: int, seed: int = DEFAULT_SEED,
                           anomalies: int = DEFAULT_ANOMALIES) -> DataFrame:
+    """The rules of :func:`broken_shapes` over the ledgers generated for these arguments."""
+    return broken_shapes(ledger_rows(spark, count, seed, anomalies))
+
+
+def broken_shapes(rows: DataFrame) -> DataFrame:
     """One row per n and broken rule: 'term', 'lag' or 'places'.
 
-    Checks the written values: the 30-day term, the 0 to 45 day lag and
-    exactly two decimal places on both amounts as text.
+    ``rows`` pairs each invoice (n, invoice_date, due_date, amount) with its
+    payment (payment_date, pay_amount).  The term is 30 days, the lag 0 to 45
+    days, and both amounts have exactly two decimal places as text.
     """
-    rows = ledger_rows(spark, count, seed, anomalies)
     two_places = r"^-?[0-9]+\.[0-9]{2}$"
     lag = F.datediff("payment_date", "invoice_date")
     rules = F.array(

@@ -48,6 +48,32 @@ def _reasons(flags: dict[str, Column]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in flags.items()])))
 
 
+def invoice_records(lines: DataFrame) -> DataFrame:
+    """Typed invoice lines as stored records."""
+    return lines.select(
+        "load_id",
+        "invoice_id",
+        "customer_id",
+        F.col("invoice_date_value").alias("invoice_date"),
+        F.col("due_date_value").alias("due_date"),
+        F.col("amount_value").alias("amount"),
+        F.col("currency_value").alias("currency"),
+    )
+
+
+def payment_records(lines: DataFrame) -> DataFrame:
+    """Typed payment lines as stored records."""
+    return lines.select(
+        "load_id",
+        "payment_id",
+        "invoice_id",
+        F.col("payment_date_value").alias("payment_date"),
+        F.col("amount_value").alias("amount"),
+        F.col("currency_value").alias("currency"),
+        "payment_method",
+    )
+
+
 class LoadJudgement:
     """Typed lines and verdicts of every uploaded load.
 
@@ -161,27 +187,11 @@ class LoadJudgement:
     # -- records ----------------------------------------------------------
     def accepted_invoices(self) -> DataFrame:
         """Typed invoice records of accepted loads, as they are stored."""
-        return self.lines_of(self.accepted_loads(), INVOICES).select(
-            "load_id",
-            "invoice_id",
-            "customer_id",
-            F.col("invoice_date_value").alias("invoice_date"),
-            F.col("due_date_value").alias("due_date"),
-            F.col("amount_value").alias("amount"),
-            F.col("currency_value").alias("currency"),
-        )
+        return invoice_records(self.lines_of(self.accepted_loads(), INVOICES))
 
     def accepted_payments(self) -> DataFrame:
         """Typed payment records of accepted loads, as they are stored."""
-        return self.lines_of(self.accepted_loads(), PAYMENTS).select(
-            "load_id",
-            "payment_id",
-            "invoice_id",
-            F.col("payment_date_value").alias("payment_date"),
-            F.col("amount_value").alias("amount"),
-            F.col("currency_value").alias("currency"),
-            "payment_method",
-        )
+        return payment_records(self.lines_of(self.accepted_loads(), PAYMENTS))
 
     def quoted_keys(self) -> DataFrame:
         """(load_id, invoice_id) pairs quoted by accepted payments, read from stored rows.

@@ -9,11 +9,12 @@ new snapshot and publishes it through the snapshot commit log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermatch.operators import ledger, match, receivables, report, totals, validate
 from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement, check_headers as header_checks
-from ledgermatch.plans import exports
+from ledgermatch.plans import exports, sketches
 from ledgermatch.plans import load as loading
 from ledgermatch.plans import reconcile as reconciling
 from ledgermatch.plans.pipeline import Reconciliation
@@ -80,8 +81,8 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dataset: exact line count and an estimate of distinct IDs."""
-    return validate.approx_distinct_keys(read_landing(spark, data_dir))
+    """Per dataset: exact line count and an estimate of distinct IDs, from sketches kept per file."""
+    return sketches.estimate_distinct_keys(sketches.sketch_keys(read_landing(spark, data_dir), _store(spark, data_dir)))
 
 
 def load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def result_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the classified pairs as the view reconciliation_results and read it."""
-    return reconciling.publish_view(_rec(spark, data_dir))
+    return reconciling.publish_view(match.classified(_rec(spark, data_dir).pairs))
 
 
 def exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +258,30 @@ def reload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.reload_tables(read_landing(spark, data_dir), _store(spark, data_dir)).invoices()
 
 
+def replace_corrected_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload: its verdict, the newer upload that replaces it, and how many of its records stay stored."""
+    return loading.replace_corrected_loads(read_landing(spark, data_dir), _store(spark, data_dir))
+
+
+def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the catalog's typed tables of accepted records when absent; per table its columns and rows.
+
+    A table without rows receives the records of all accepted loads; one that has some is left alone.
+    """
+    root = state_root(spark, data_dir)
+    database = f"ledger_{root.rsplit('/', 1)[1]}"
+    loading.create_raw_tables(spark, database, f"{root}/catalog")
+    judge = _judge(spark, data_dir, frozen=True)
+    counts = []
+    for name, records in (("raw_invoices", judge.accepted_invoices), ("raw_payments", judge.accepted_payments)):
+        table = spark.table(f"{database}.{name}")
+        if table.isEmpty():
+            records().write.insertInto(f"{database}.{name}")
+        counts.append(spark.table(f"{database}.{name}").agg(F.count("*").alias("stored_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(", ".join(table.columns)).alias("columns"), "stored_rows"))
+    return counts[0].unionByName(counts[1])
+
+
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the current stored load in report order (its exceptions exported)."""
     outcome = reconciling.reconcile_report(spark, read_landing(spark, data_dir), _store(spark, data_dir))
@@ -297,8 +322,6 @@ def write_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_datasets(spark, path)
 
 
-
-
 # -- streaming ------------------------------------------------------------------
 
 def _streamed(spark: SparkSession, data_dir: str):
@@ -334,12 +357,24 @@ def stream_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir).exceptions()
 
 
+def stream_ingest_loads_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing tables and trailers in; per load whether it is complete, and its verdict once it is."""
+    from ledgermatch.streaming.completion import CompletionStream
+
+    stream = CompletionStream(spark, f"{state_root(spark, data_dir)}/completion")
+    stream.run_available({
+        "files": f"{data_dir}/source_files.parquet*",
+        "invoices": f"{data_dir}/invoice_rows.parquet*",
+        "payments": f"{data_dir}/payment_rows.parquet*",
+        "trailers": f"{data_dir}/file_trailers.parquet*",
+    })
+    return stream.progress()
+
+
 # -- follow-up reports ------------------------------------------------------------
 
 def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open exceptions per accepted load, status and age band past due, as of the load's last file."""
-    from pyspark.sql import functions as F
-
     from ledgermatch.functions.parsing import utc_date
 
     landing = read_landing(spark, data_dir)

@@ -1,30 +1,39 @@
 """Loading: judge every upload, store accepted records, audit what was stored.
 
-Stored tables live in a :class:`SnapshotStore`.  A load run writes the
-accepted invoices and payments of every accepted load, the verdicts and the
-rejected loads into a new run folder and commits the run only after all of
-them are written, so both tables change together and a failed run keeps the
-previous state.  Totals are then read back from the written files.
+Stored tables live in a :class:`SnapshotStore`.  A run's manifest names, for each
+stored load, the parts that hold its invoices and its payments, beside what its source
+files said.  A run writes only loads that are new or have changed since; all
+others stay in the files where they are, shared with earlier runs.  The manifest is
+committed after everything it names, so both tables change together and a
+failed run keeps the previous state.  Totals are read back from the written files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import totals
+from ledgermatch.operators.corrections import replaced_loads
 from ledgermatch.operators.ledger import newest_records
-from ledgermatch.operators.lines import INVOICES, PAYMENTS
-from ledgermatch.operators.verdicts import LoadJudgement
+from ledgermatch.operators.lines import INVOICES, PAYMENTS, dataset_files, stored_rows
+from ledgermatch.operators.verdicts import LoadJudgement, invoice_records, payment_records
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
+from ledgermatch.session import materialize
 from ledgermatch.sources.landing import Landing
 from ledgermatch.sources.snapshots import SnapshotStore
 
 LOAD_KIND = "load"
 CURRENT_KIND = "current"
 LEDGER_KIND = "ledger"
+UNREPLACED_KIND = "unreplaced"
+
+#: One row per stored load.  ``stamp`` identifies its source lines; ``sources`` has their figures per dataset.
+MANIFEST = ("load_id bigint, stamp string, invoices string, payments string, "
+            "sources array<struct<dataset:string,source_rows:bigint,source_amount:decimal(38,10)>>")
 
 
 @dataclass
@@ -34,14 +43,24 @@ class StoredRun:
     store: SnapshotStore
     run_id: str
 
+    def manifest(self) -> DataFrame:
+        return self.store.read(self.run_id, "manifest", MANIFEST)
+
+    def _records(self, table: str, schema: str) -> DataFrame:
+        return self.store.read_parts(table, schema, self.manifest().select("load_id", F.col(table).alias("part")))
+
     def invoices(self) -> DataFrame:
-        return self.store.read(self.run_id, "invoices", INVOICE_RECORD_SCHEMA)
+        return self._records("invoices", INVOICE_RECORD_SCHEMA)
 
     def payments(self) -> DataFrame:
-        return self.store.read(self.run_id, "payments", PAYMENT_RECORD_SCHEMA)
+        return self._records("payments", PAYMENT_RECORD_SCHEMA)
 
     def loads(self) -> DataFrame:
-        return self.store.read(self.run_id, "loads", "load_id bigint")
+        return self.manifest().select("load_id")
+
+    def source_totals(self) -> DataFrame:
+        """What the source files of each load said when it was stored."""
+        return self.manifest().select("load_id", F.inline("sources"))
 
 
 @dataclass
@@ -51,28 +70,67 @@ class LoadOutcome:
     controls: DataFrame
 
 
+def load_stamps(landing: Landing) -> DataFrame:
+    """(load_id, stamp): a checksum of each load's stored lines, the same in any order, from one scan without a shuffle of lines."""
+    sums = []
+    for spec in (INVOICES, PAYMENTS):
+        rows = stored_rows(landing, spec)
+        line = F.xxhash64(F.lit(spec.name), *rows.columns).cast("decimal(20,0)").alias("line")
+        sums.append(rows.select("file_id", line).join(dataset_files(landing, spec), "file_id").select("load_id", "line"))
+    stamps = sums[0].unionByName(sums[1]).groupBy("load_id").agg(F.sum("line").alias("total"), F.count("*").alias("n"))
+    return (landing.files.select("load_id").distinct().join(stamps, "load_id", "left")
+            .select("load_id", F.concat_ws("/", F.coalesce("n", F.lit(0)), F.coalesce("total", F.lit(0))).alias("stamp")))
+
+
+def _commit(store: SnapshotStore, run_id: str, kind: str, manifest: DataFrame) -> StoredRun:
+    store.write(run_id, "manifest", manifest.select(*(c.split(" ")[0] for c in MANIFEST.split(", "))))
+    store.commit(run_id, kind)
+    return StoredRun(store, run_id)
+
+
+def store_loads(judge: LoadJudgement, loads: DataFrame, store: SnapshotStore, kind: str) -> StoredRun:
+    """Make ``loads`` (load_id) the stored ones of ``kind``, writing only those whose lines are not stored yet.
+
+    The lines to write are deduplicated and parsed once, for both the records
+    and the figures of their source.
+    """
+    wanted = materialize(load_stamps(judge.landing).join(loads, "load_id", "left_semi"), "load-stamps")
+    known = [run.manifest() for k in {kind, LOAD_KIND} if (run := latest_run(store, k))]
+    manifest = store.spark.createDataFrame([], MANIFEST)
+    for earlier in known:
+        manifest = manifest.unionByName(earlier)
+    manifest = materialize(manifest.dropDuplicates(["load_id", "stamp"]).join(wanted, ["load_id", "stamp"], "left_semi"),
+                           "stored-loads")
+    new = wanted.join(manifest, "load_id", "left_anti")
+    run_id = store.new_run()
+    if not new.isEmpty():
+        ids = new.select("load_id")
+        # Kept on disk between its uses; an executor that is lost takes only its share along, which is made again.
+        lines = [judge.lines_of(ids, spec).persist(StorageLevel.DISK_ONLY) for spec in (INVOICES, PAYMENTS)]
+        store.write_part(run_id, "invoices", invoice_records(lines[0]))
+        store.write_part(run_id, "payments", payment_records(lines[1]))
+        sources = (totals.source_totals(ids, *lines).groupBy("load_id")
+                   .agg(F.collect_list(F.struct("dataset", "source_rows", "source_amount")).alias("sources")))
+        part = F.lit(run_id)
+        added = new.join(sources, "load_id").select("load_id", "stamp", part.alias("invoices"), part.alias("payments"), "sources")
+        manifest = manifest.unionByName(materialize(added, "added-loads"))
+        for kept in lines:
+            kept.unpersist()
+    return _commit(store, run_id, kind, manifest)
+
+
 def load_and_verify(landing: Landing, store: SnapshotStore) -> LoadOutcome:
     """Judge every load, store accepted ones and return control totals.
 
     Every check runs before anything is written.  Accepted loads' records
-    are written, the run is committed, and the stored totals are read back
+    are stored, the run is committed, and the stored totals are read back
     from the written files to compare with the source totals.
     """
     judge = LoadJudgement(landing)
     verdicts = judge.freeze_verdicts()
-    accepted = verdicts.filter("accepted").select("load_id")
-    run_id = store.new_run()
-    store.write(run_id, "invoices", judge.accepted_invoices())
-    store.write(run_id, "payments", judge.accepted_payments())
-    store.write(run_id, "loads", accepted)
-    # Every load's verdict, rejected ones with their reasons.
-    store.write(run_id, "verdicts", verdicts)
-    store.commit(run_id, LOAD_KIND)
-    run = StoredRun(store, run_id)
-    loads = run.loads()
-    source = totals.source_totals(loads, judge.lines_of(loads, INVOICES), judge.lines_of(loads, PAYMENTS))
-    stored = totals.stored_totals(loads, run.invoices(), run.payments())
-    return LoadOutcome(run, verdicts, totals.control_totals(source, stored))
+    run = store_loads(judge, judge.accepted_loads(), store, LOAD_KIND)
+    stored = totals.stored_totals(run.loads(), run.invoices(), run.payments())
+    return LoadOutcome(run, verdicts, totals.control_totals(run.source_totals(), stored))
 
 
 def file_outcomes(landing: Landing, outcome: LoadOutcome) -> DataFrame:
@@ -114,21 +172,28 @@ def reload_tables(landing: Landing, store: SnapshotStore) -> StoredRun:
     Loads apply in order of their latest file time (ties: smaller load_id
     first); each accepted load replaces both tables and a rejected one
     changes nothing, so the result is the last accepted load in that order.
-    Without any accepted load, tables stored earlier stay as they are.
-    Both tables are written to a new run and committed together.
+    Without any accepted load both tables are empty.
     """
     judge = LoadJudgement(landing)
     judge.freeze_verdicts()
     # At most one row, so broadcasting it is bounded.
-    current = F.broadcast(current_load(landing.files, judge.accepted_loads()))
-    if (earlier := latest_run(store, CURRENT_KIND)) and current.isEmpty():
-        return earlier
-    run_id = store.new_run()
-    store.write(run_id, "invoices", judge.accepted_invoices().join(current, "load_id", "left_semi"))
-    store.write(run_id, "payments", judge.accepted_payments().join(current, "load_id", "left_semi"))
-    store.write(run_id, "loads", current)
-    store.commit(run_id, CURRENT_KIND)
-    return StoredRun(store, run_id)
+    return store_loads(judge, F.broadcast(current_load(landing.files, judge.accepted_loads())), store, CURRENT_KIND)
+
+
+def replace_corrected_loads(landing: Landing, store: SnapshotStore) -> DataFrame:
+    """Store all accepted loads, then retire those that a newer one replaces; per load what is left of it.
+
+    Retiring a load only takes it out of the manifest.  The files of all other loads stay as they are.
+    """
+    judge = LoadJudgement(landing)
+    verdicts = judge.freeze_verdicts()
+    stored = store_loads(judge, judge.accepted_loads(), store, LOAD_KIND)
+    replaced = materialize(replaced_loads(landing, verdicts, latest_file_times(landing.files)), "replaced-loads")
+    left = _commit(store, store.new_run(), UNREPLACED_KIND, stored.manifest().join(replaced, "load_id", "left_anti"))
+    counts = totals.stored_totals(left.loads(), left.invoices(), left.payments()).groupBy("load_id").agg(
+        *(F.sum(F.when(F.col("dataset") == d, F.col("database_rows"))).alias(f"stored_{d}") for d in ("invoices", "payments")))
+    return verdicts.join(replaced, "load_id", "left").join(counts, "load_id", "left").select(
+        "load_id", "accepted", "replaced_by", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("stored_invoices", "stored_payments")))
 
 
 def merge_loads(landing: Landing, store: SnapshotStore) -> StoredRun:
@@ -140,20 +205,28 @@ def merge_loads(landing: Landing, store: SnapshotStore) -> StoredRun:
     for name, key, records in (("invoices", "invoice_id", judge.accepted_invoices()),
                                ("payments", "payment_id", judge.accepted_payments())):
         newest = newest_records(records.join(times, "load_id"), key)
-        store.write(run_id, name, newest.select(*records.columns))
-    store.write(run_id, "loads", judge.accepted_loads())
-    store.commit(run_id, LEDGER_KIND)
-    return StoredRun(store, run_id)
+        store.write_part(run_id, name, newest.select(*records.columns))
+    nothing = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    return _commit(store, run_id, LEDGER_KIND, judge.accepted_loads().select(
+        "load_id", nothing("stamp", "string"), F.lit(run_id).alias("invoices"), F.lit(run_id).alias("payments"),
+        nothing("sources", MANIFEST.split("sources ")[1])))
 
 
 def replace_payments(run: StoredRun, payments: DataFrame) -> StoredRun:
-    """Publish the stored tables of ``run`` with corrected ``payments`` as the newest load run."""
+    """Publish ``run`` with corrected ``payments`` as the newest load run.
+
+    ``payments`` holds all payments of each load that it holds any of.  The payments of
+    other loads, and all invoices, stay in their files.
+    """
     store, run_id = run.store, run.store.new_run()
-    store.write(run_id, "invoices", run.invoices())
-    store.write(run_id, "payments", payments)
-    store.write(run_id, "loads", run.loads())
-    store.commit(run_id, LOAD_KIND)
-    return StoredRun(store, run_id)
+    store.write_part(run_id, "payments", payments)
+    corrected = store.read_parts("payments", PAYMENT_RECORD_SCHEMA, run.loads().withColumn("part", F.lit(run_id)))
+    changed = materialize(corrected.select("load_id").distinct(), "corrected-loads")
+    manifest = run.manifest()
+    # Without its stamp a corrected load no longer passes for what its source says.
+    now = manifest.join(changed, "load_id", "left_semi").withColumn("payments", F.lit(run_id)).withColumn(
+        "stamp", F.lit(None).cast("string"))
+    return _commit(store, run_id, LOAD_KIND, manifest.join(changed, "load_id", "left_anti").unionByName(now))
 
 
 def latest_run(store: SnapshotStore, kind: str) -> StoredRun | None:

@@ -11,21 +11,22 @@ from ledgermatch.operators import match, report, totals
 from ledgermatch.plans import exports
 from ledgermatch.plans.load import LoadOutcome, StoredRun, load_and_verify, reload_tables
 from ledgermatch.plans.pipeline import Reconciliation
-from ledgermatch.schema import EXPORT_FIELDS
+from ledgermatch.schema import ALIGNED_FIELDS, EXPORT_FIELDS
 from ledgermatch.sources.landing import Landing
 from ledgermatch.sources.snapshots import SnapshotStore
 
 VIEW_NAME = "reconciliation_results"
+VIEW_COLUMNS = ("load_id", *ALIGNED_FIELDS, "reconciliation_status")
 
 
 def stored_reconciliation(run: StoredRun) -> Reconciliation:
     return Reconciliation(run.invoices(), run.payments(), run.loads())
 
 
-def publish_view(rec: Reconciliation, name: str = VIEW_NAME) -> DataFrame:
+def publish_view(rows: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     """Define or replace the named view of classified pairs; returns it read in full."""
-    match.classified(rec.pairs).createOrReplaceTempView(name)
-    return rec.pairs.sparkSession.table(name)
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
 
 
 @dataclass
@@ -46,14 +47,17 @@ def reconcile_report(spark: SparkSession, landing: Landing, store: SnapshotStore
 
 
 def report_stored(spark: SparkSession, run: StoredRun, by_load: bool = True) -> ReportOutcome:
-    """The same report from stored tables alone, with any corrections made in them; no upload is read."""
-    store = run.store
-    rec = stored_reconciliation(run)
-    view = publish_view(rec)
+    """The same report from stored tables alone, with any corrections made in them; no upload is read.
+
+    The classified rows are stored once; the view, the summary and the export all read them.
+    """
+    store, export_run = run.store, run.store.new_run()
+    store.write(export_run, "details", stored_reconciliation(run).details)
+    details = store.read(export_run, "details")
+    view = publish_view(details.select(*VIEW_COLUMNS))
     summary = report.ordered_summary(report.status_summary(view, by_load=by_load))
-    export_run = store.new_run()
     path = store.path(export_run, "exceptions")
-    exports.export_exceptions(run.loads(), rec.exceptions(), path)
+    exports.export_exceptions(run.loads(), match.exceptions(details), path)
     store.commit(export_run, "report_export")
     counted = exports.read_per_load(spark, path, EXPORT_FIELDS).count()
     return ReportOutcome(summary, path, counted)

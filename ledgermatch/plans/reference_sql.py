@@ -477,3 +477,46 @@ SELECT coalesce(i.invoice_id, p.invoice_id) AS invoice_id, p.payment_id,
        i.load_id AS invoice_load_id, p.load_id AS payment_load_id, i.amount AS invoice_amount,
        p.amount AS payment_amount, (coalesce(p.amount, 0) - coalesce(i.amount, 0))::DECIMAL(13,2) AS amount_difference
 FROM inv_kept i FULL OUTER JOIN pay_kept p ON p.invoice_id = i.invoice_id""")
+
+LOAD_COMPLETION_SQL = _with("""
+, arrived AS (
+  SELECT 'invoices' AS dataset, file_id, count(DISTINCT line_no) AS lines FROM invoice_rows GROUP BY file_id
+  UNION ALL SELECT 'payments', file_id, count(DISTINCT line_no) FROM payment_rows GROUP BY file_id
+),
+declared AS (SELECT file_id, sum(data_lines)::BIGINT AS lines FROM file_trailers GROUP BY file_id),
+progress AS (
+  SELECT f.load_id, coalesce(sum(d.lines), 0)::BIGINT AS declared_lines, coalesce(sum(a.lines), 0)::BIGINT AS arrived_lines,
+         count(*) FILTER (WHERE f.dataset = 'invoices') > 0 AND count(*) FILTER (WHERE f.dataset = 'payments') > 0
+           AND bool_and(coalesce(d.lines = coalesce(a.lines, 0), false)) AS complete
+  FROM files f LEFT JOIN declared d ON d.file_id = f.file_id
+  LEFT JOIN arrived a ON a.file_id = f.file_id AND a.dataset = f.dataset
+  GROUP BY f.load_id
+)
+SELECT p.load_id, p.complete, p.declared_lines, p.arrived_lines,
+       CASE WHEN p.complete THEN len(v.reasons) = 0 END AS accepted, CASE WHEN p.complete THEN v.reasons END AS reasons
+FROM progress p JOIN verdicts v ON v.load_id = p.load_id""")
+
+REPLACED_LOADS_SQL = _with("""
+, keys AS (
+  SELECT DISTINCT f.load_id, f.dataset, r.invoice_id AS key FROM invoice_rows r JOIN files f ON f.file_id = r.file_id
+  WHERE f.dataset = 'invoices'
+  UNION SELECT f.load_id, f.dataset, r.payment_id FROM payment_rows r JOIN files f ON f.file_id = r.file_id
+  WHERE f.dataset = 'payments'
+),
+sizes AS (
+  SELECT f.load_id, max(f.received_at) AS at, (SELECT count(*) FROM keys k WHERE k.load_id = f.load_id) AS n
+  FROM files f GROUP BY f.load_id
+),
+shared AS (
+  SELECT a.load_id, b.load_id AS newer, count(*) AS n FROM keys a JOIN keys b USING (dataset, key) GROUP BY ALL
+),
+replaced AS (
+  SELECT s.load_id, arg_min(s.newer, (b.at, b.load_id)) AS replaced_by
+  FROM shared s JOIN sizes a ON a.load_id = s.load_id AND a.n = s.n JOIN sizes b ON b.load_id = s.newer
+  WHERE (b.at, b.load_id) > (a.at, a.load_id) AND s.newer IN (SELECT load_id FROM accepted)
+  GROUP BY s.load_id
+)
+SELECT v.load_id, len(v.reasons) = 0 AS accepted, r.replaced_by,
+       CASE WHEN r.replaced_by IS NULL THEN (SELECT count(*) FROM acc_inv i WHERE i.load_id = v.load_id) ELSE 0 END AS stored_invoices,
+       CASE WHEN r.replaced_by IS NULL THEN (SELECT count(*) FROM acc_pay p WHERE p.load_id = v.load_id) ELSE 0 END AS stored_payments
+FROM verdicts v LEFT JOIN replaced r ON r.load_id = v.load_id""")

@@ -23,8 +23,9 @@ PAYMENT_ROW_COLUMNS = (
     "file_id", "line_no", "n_fields",
     "payment_id", "invoice_id", "payment_date", "amount", "currency", "payment_method",
 )
+TRAILER_COLUMNS = ("trailer_id", "file_id", "data_lines")
 
-_TYPES = {"file_id": "bigint", "load_id": "bigint", "line_no": "bigint", "n_fields": "int",
+_TYPES = {"trailer_id": "bigint", "data_lines": "bigint", "file_id": "bigint", "load_id": "bigint", "line_no": "bigint", "n_fields": "int",
           "received_at": "timestamp"}
 
 

@@ -6,6 +6,10 @@ after every table of the run is written does it append one row to the
 failed or interrupted run leaves an uncommitted folder that no reader
 sees, so the previous state stays current, and several tables of one run
 become visible together.  Nothing is ever deleted or overwritten in place.
+
+Large tables can be shared between runs.  A run then writes only its own part,
+``parts/<table>/part=<run_id>/``, and a small table of the run says which part
+holds which load.
 """
 
 from __future__ import annotations
@@ -62,3 +66,18 @@ class SnapshotStore:
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(self.path(run_id, table))
+
+    def write_part(self, run_id: str, table: str, df: DataFrame) -> None:
+        """Write what a run adds to a shared table."""
+        df.write.mode("errorifexists").parquet(os.path.join(self.root, "parts", table, f"part={run_id}"))
+
+    def read_parts(self, table: str, schema: str, places: DataFrame) -> DataFrame:
+        """The rows of a shared table that ``places`` (load_id, part) names; only the parts named there are opened."""
+        root = os.path.join(self.root, "parts", table)
+        parts = [r["part"] for r in places.select("part").distinct().collect()]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.option("basePath", root).schema(f"{schema}, part string").parquet(
+            *(os.path.join(root, f"part={part}") for part in parts))
+        return rows.join(places, ["load_id", "part"], "left_semi").select(
+            *self.spark.createDataFrame([], schema).columns)

@@ -3,14 +3,14 @@
 The three landing tables are read as file streams and unioned into one
 stream of tagged rows.  Each micro-batch (``foreachBatch``):
 
-1. appends its rows to a staging area.  A replayed batch only adds copies,
-   and copies of a file or line count once everywhere downstream, so the
-   staging is idempotent without overwriting anything;
+1. appends its rows to a staging area, laid out by file.  A replayed batch only
+   adds copies, and copies of a file or line count once everywhere downstream, so
+   the staging is idempotent without overwriting anything;
 2. finds the loads it touches (its files' loads and the loads of the files
-   its lines belong to) and judges those loads again from all staged rows;
+   its lines belong to) and judges those loads again from their staged rows;
 3. appends a new version of every output for those loads, tagged with the
    batch ID.  Readers take each load's latest version, so a load that gains
-   lines later is simply re-judged;
+   lines later is simply re-judged.
 
 Exceptions are published for loads that were declared complete:
 :meth:`LandingStream.finish` does that once the input is exhausted.  No clock
@@ -26,8 +26,8 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,16 +36,8 @@ from ledgermatch.operators import match, report, totals
 from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
-from ledgermatch.sources.landing import (
-    FILE_COLUMNS,
-    INVOICE_ROW_COLUMNS,
-    PAYMENT_ROW_COLUMNS,
-    Landing,
-    table_schema,
-)
-
-KINDS = {"files": FILE_COLUMNS, "invoices": INVOICE_ROW_COLUMNS, "payments": PAYMENT_ROW_COLUMNS}
-ALL_COLUMNS = tuple(dict.fromkeys(FILE_COLUMNS + INVOICE_ROW_COLUMNS + PAYMENT_ROW_COLUMNS))
+from ledgermatch.sources.landing import table_schema
+from ledgermatch.streaming.staging import ALL_COLUMNS, KINDS, Staging, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -59,13 +51,14 @@ class StreamPaths:
 
 
 def tagged_stream(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """One stream of rows from the three landing sources, tagged with ``kind``.
+    """One stream of rows from the landing sources, tagged with ``kind``.
 
-    ``sources`` maps 'files', 'invoices' and 'payments' to paths a file
-    stream can watch (a folder or a glob).
+    ``sources`` maps 'files', 'invoices', 'payments' and, where they are sent,
+    'trailers' to paths a file stream can watch (a folder or a glob).
     """
     streams = []
-    for kind, columns in KINDS.items():
+    for kind in sources:
+        columns = KINDS[kind]
         reader = spark.readStream.schema(table_schema(columns))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -79,7 +72,7 @@ def tagged_stream(spark: SparkSession, sources: dict[str, str], max_files_per_tr
                 ],
             )
         )
-    return streams[0].unionByName(streams[1]).unionByName(streams[2])
+    return reduce(DataFrame.unionByName, streams)
 
 
 class LandingStream:
@@ -88,28 +81,10 @@ class LandingStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.paths = StreamPaths(root)
+        self.staging = Staging(spark, self.paths.staging)
 
-    # -- reading what has been staged or written ---------------------------
     def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def staged(self, kind: str) -> DataFrame:
-        return self._read(os.path.join(self.paths.staging, f"kind={kind}"), table_schema(KINDS[kind]))
-
-    def staged_landing(self, loads: DataFrame | None = None) -> Landing:
-        """The staged landing tables, restricted to ``loads`` when given."""
-        files = self.staged("files").dropDuplicates(["file_id"])
-        if loads is not None:
-            files = files.join(loads, "load_id", "left_semi")
-        ids = files.select("file_id")
-        return Landing(
-            files=files,
-            invoice_rows=self.staged("invoices").join(ids, "file_id", "left_semi"),
-            payment_rows=self.staged("payments").join(ids, "file_id", "left_semi"),
-        )
+        return read_or_empty(self.spark, path, schema)
 
     # -- one micro-batch ----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,46 +92,51 @@ class LandingStream:
         try:
             if batch.isEmpty():
                 return
-            batch.write.mode("append").partitionBy("kind").parquet(self.paths.staging)
-            files = self.staged("files").select("file_id", "load_id").dropDuplicates(["file_id"])
-            touched_by_files = batch.filter(F.col("kind") == "files").select("load_id")
-            touched_by_lines = (
-                batch.filter(F.col("kind") != "files").select("file_id").distinct()
-                .join(files, "file_id").select("load_id")
-            )
-            touched = touched_by_files.unionByName(touched_by_lines).distinct().checkpoint()
-            self._judge(touched, batch_id)
+            self.staging.append(batch)
+            self._advance(self._touched(batch).checkpoint(), batch_id)
         finally:
             batch.unpersist()
 
+    def _touched(self, batch: DataFrame) -> DataFrame:
+        """The loads that own a row of the batch, as far as their files have arrived."""
+        by_files = batch.filter(F.col("kind") == "files").select("load_id")
+        others = batch.filter(F.col("kind") != "files").select("file_id").distinct()
+        by_others = others.join(self.staging.files().select("file_id", "load_id"), "file_id").select("load_id")
+        return by_files.unionByName(by_others).distinct()
+
+    def _advance(self, touched: DataFrame, batch_id: int) -> None:
+        """What one batch changes for the loads it touches."""
+        self._judge(touched, batch_id)
+
+    def _append(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
+
     def _judge(self, loads: DataFrame, batch_id: int) -> None:
-        judge = LoadJudgement(self.staged_landing(loads))
+        """Judge ``loads`` from their staged rows and append a version of all their outputs."""
+        judge = LoadJudgement(self.staging.landing(loads))
         verdicts = judge.freeze_verdicts()
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        file_times = self.staged_landing(loads).files.groupBy("load_id").agg(
+        file_times = judge.landing.files.groupBy("load_id").agg(
             F.count_if(F.col("dataset") == "invoices").alias("invoice_files"),
             F.count_if(F.col("dataset") == "payments").alias("payment_files"),
             F.max("received_at").alias("latest_received_at"),
         )
-        inv, pay = judge.accepted_invoices(), judge.accepted_payments()
-        inv.select("*", tag).write.mode("append").parquet(self.paths.invoices)
-        pay.select("*", tag).write.mode("append").parquet(self.paths.payments)
+        self._append(judge.accepted_invoices(), self.paths.invoices, batch_id)
+        self._append(judge.accepted_payments(), self.paths.payments, batch_id)
         accepted = verdicts.filter("accepted").select("load_id")
-        stored_inv = self._read(self.paths.invoices, INVOICE_RECORD_SCHEMA + ", batch_id bigint").filter(
-            F.col("batch_id") == batch_id).drop("batch_id").distinct()
-        stored_pay = self._read(self.paths.payments, PAYMENT_RECORD_SCHEMA + ", batch_id bigint").filter(
-            F.col("batch_id") == batch_id).drop("batch_id").distinct()
+        # Only this batch's partition is read back.
+        stored_inv, stored_pay = (
+            self._read(path, f"{schema}, batch_id bigint").filter(F.col("batch_id") == batch_id).drop("batch_id").distinct()
+            for path, schema in ((self.paths.invoices, INVOICE_RECORD_SCHEMA), (self.paths.payments, PAYMENT_RECORD_SCHEMA)))
         source = totals.source_totals(
             accepted, judge.lines_of(accepted, INVOICES), judge.lines_of(accepted, PAYMENTS)
         )
         controls = totals.control_totals(source, totals.stored_totals(accepted, stored_inv, stored_pay))
-        controls.select("*", tag).write.mode("append").parquet(self.paths.controls)
+        self._append(controls, self.paths.controls, batch_id)
         details = match.result_details(match.match_pairs(stored_inv, stored_pay))
-        report.status_counts(details, accepted).select("*", tag).write.mode("append").parquet(
-            self.paths.status_counts)
-        match.exceptions(details).select("*", tag).write.mode("append").parquet(self.paths.exceptions)
+        self._append(report.status_counts(details, accepted), self.paths.status_counts, batch_id)
+        self._append(match.exceptions(details), self.paths.exceptions, batch_id)
         # The verdicts come last: readers take the version they name, so it is whole by then.
-        verdicts.join(file_times, "load_id", "left").select("*", tag).write.mode("append").parquet(self.paths.loads)
+        self._append(verdicts.join(file_times, "load_id", "left"), self.paths.loads, batch_id)
 
     # -- latest versions ------------------------------------------------------
     def load_versions(self) -> DataFrame:
@@ -207,16 +187,20 @@ class LandingStream:
         (self.load_versions().filter(both).select("load_id").join(known, "load_id", "left_anti")
          .write.mode("append").parquet(self.paths.complete))
 
-    def exceptions(self) -> DataFrame:
-        """The exceptions of every complete, accepted load, from its latest version."""
+    def latest_exceptions(self) -> DataFrame:
+        """The exceptions of every accepted load, from its latest version."""
         schema = (
             "load_id bigint, reconciliation_status string, invoice_id string, payment_id string, "
             "customer_id string, invoice_date date, due_date date, payment_date date, "
             "invoice_amount decimal(12,2), payment_amount decimal(12,2), invoice_currency string, "
             "payment_currency string, payment_method string, amount_difference decimal(13,2)"
         )
+        return self.latest(self.paths.exceptions, schema)
+
+    def exceptions(self) -> DataFrame:
+        """The exceptions of every complete, accepted load."""
         complete = self._read(self.paths.complete, "load_id bigint")
-        return self.latest(self.paths.exceptions, schema).join(complete, "load_id", "left_semi")
+        return self.latest_exceptions().join(complete, "load_id", "left_semi")
 
     # -- running --------------------------------------------------------------
     def run_available(self, sources: dict[str, str], max_files_per_trigger: int | None = None) -> None:

@@ -12,6 +12,7 @@ from builders import billed, landing, paid, upload
 from ledgermatch.operators.match import exceptions
 from ledgermatch.plans import exports
 from ledgermatch.plans.load import load_and_verify, reload_tables
+from ledgermatch.plans.reconcile import reconcile_report
 from ledgermatch.plans.pipeline import Reconciliation
 from ledgermatch.sources.snapshots import SnapshotStore
 
@@ -67,11 +68,14 @@ def test_failed_load_keeps_previous_state(spark):
     assert store.latest("current") == second.run_id
 
 
-def test_nothing_accepted_leaves_the_tables_alone(spark):
+def test_nothing_accepted_empties_the_tables(spark):
     store = SnapshotStore(spark, _scratch())
     reload_tables(landing(spark, upload(1), [billed(2, 2, "chair")], [paid(3, 2, "t1", "chair")]), store)
     bad = landing(spark, upload(3), [billed(6, 2, "table", amount="lots")], [])
-    assert [r["invoice_id"] for r in reload_tables(bad, store).invoices().collect()] == ["chair"]
+    run = reload_tables(bad, store)
+    assert run.invoices().collect() == run.payments().collect() == []
+    outcome = reconcile_report(spark, bad, store)
+    assert outcome.summary.collect() == [] and outcome.exported_rows == 0
 
 
 def test_uncommitted_run_is_invisible(spark):

@@ -46,6 +46,7 @@ CASES = {
     "load_and_verify": sql.CONTROL_TOTALS_SQL,
     "control_verdict": sql.CONTROL_VERDICT_SQL,
     "reload_tables": sql.RELOAD_TABLES_SQL,
+    "replace_corrected_loads": sql.REPLACED_LOADS_SQL,
     "reconcile_report": sql.RECONCILE_REPORT_SQL,
     "export_exceptions_csv": sql.EXPORTED_COUNTS_SQL,
     "results_to_csv_lines": sql.RESULT_LINES_SQL,
