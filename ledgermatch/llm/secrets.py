@@ -24,9 +24,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 that opens with at least KEY_LINE characters, in one run or in the wrapped lines of a key file.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{48,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+#: What parts the lines of a key file: a line end, or one escaped as in JSON strings, and the next line's indent.
+LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+#: Base64 that opens with at least KEY_LINE characters, in one run or in wrapped lines.  The n of an escaped line end is no part of it.
+BASE64 = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)n))[A-Za-z0-9+/]{48,}"
+                    rf"(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 KEY_LINE = 48
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
@@ -69,7 +71,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def key_kind(data: bytes) -> str | None:
-    """What key ``data`` encodes: ``private_key``, ``encoded_key`` (another DER key or certificate) or None."""
+    """What secret key ``data`` encodes: ``private_key``, ``encoded_key`` (one under a password) or None."""
     if data.startswith(OPENSSH_MAGIC):
         return "private_key"
     if not data.startswith(b"\x30"):
@@ -83,10 +85,11 @@ def key_kind(data: bytes) -> str | None:
     # Constructed items must themselves be filled exactly.
     if any(tag & 0x20 and der_items(content) is None for tag, content in inner):
         return None
-    # Private keys open with a small version number; public keys and certificates with a sequence.
+    # Private keys open with a small version number.  Public keys and certificates, which are no
+    # secrets, open with a sequence like encrypted keys, but only those go on with a string of bytes.
     if inner[0][0] == 0x02 and len(inner[0][1]) == 1:
         return "private_key"
-    return "encoded_key" if inner[0][0] == 0x30 else None
+    return "encoded_key" if [tag for tag, _ in inner] == [0x30, 0x04] else None
 
 
 def is_token_header(part: str) -> bool:
@@ -130,13 +133,15 @@ def base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
     at any line of a run, and ends at the line end that its own lengths give.
     """
     for run in BASE64.finditer(text):
-        lines = list(BASE64_LINE.finditer(text, *run.span()))
-        letters = "".join(line[0] for line in lines)
-        starts = [0, *accumulate(len(line[0]) for line in lines)]
-        ends = dict(zip(starts[1:], (line.end() for line in lines))) | {len(letters): run.end()}
+        breaks = [m.span() for m in LINE_BREAK.finditer(text, *run.span())]
+        spans = list(zip([run.start(), *(end for _, end in breaks)], [*(start for start, _ in breaks), run.end()]))
+        lines = [text[start:end].rstrip("=") for start, end in spans]
+        letters = "".join(lines)
+        starts = [0, *accumulate(map(len, lines))]
+        ends = dict(zip(starts[1:], (end for _, end in spans)))
         done = 0
-        for at, line in zip(starts, lines):
-            if at < done or len(line[0]) < KEY_LINE:
+        for at, line, (start, _) in zip(starts, lines, spans):
+            if at < done or len(line) < KEY_LINE:
                 continue
             if letters.startswith(OPENSSH_LETTERS, at):
                 data = _decoded(letters[at:])
@@ -146,7 +151,7 @@ def base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
             else:
                 end = at + _letters_of(der_size(_decoded(letters[at:at + 8])))
             if end > at and end in ends and (kind := key_kind(_decoded(letters[at:end]))):
-                yield kind, line.start(), ends[end]
+                yield kind, start, ends[end]
                 done = end
 
 
