@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.batches import per_text
+from ledgermatch.session import materialize
 
 UNKNOWN = "und"
 
@@ -32,8 +33,8 @@ FAMILIES = {
 
 BIN_BITS = 12
 ORDERS = (1, 2, 3)
-#: Labelled documents per language that a model is fitted on.
-SAMPLE_PER_LANGUAGE = 1000
+#: Labelled documents per language that a model is fitted on, and over all languages together.
+SAMPLE_PER_LANGUAGE, SAMPLE_ROWS = 1000, 8000
 EPOCHS = 20
 
 
@@ -114,31 +115,34 @@ def family_of(language: str) -> str:
     return next((family for family, codes in FAMILIES.items() if code in codes.split()), language)
 
 
-def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, most: int = SAMPLE_ROWS) -> LanguageModel:
     """A model learned from ``labelled`` (doc_id, text, lang).
 
-    At most about ``per_language`` documents of each language are used, chosen
-    by a hash of their id, so the driver holds a bounded sample.
+    About ``per_language`` documents of each language are used, and fewer of each
+    if that would make more than ``most`` in all, chosen by a hash of their id.  So
+    the driver holds a bounded sample, however many languages there are; each
+    document is sent to it as the few bins that its text fills.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = materialize(labelled.groupBy("lang").count(), "language-counts")
+    wanted = min(per_language, most / max(counts.count(), 1))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    chosen = None
-    for language, n in counts.items():
-        part = (F.col("lang") == language) & (share < min(1.0, per_language / n))
-        chosen = part if chosen is None else chosen | part
-    if chosen is None:
-        return LanguageModel({}, {}, {})
+    chosen = labelled.join(counts, "lang").filter(share < wanted / F.col("count"))
 
     def start():
-        def packed(text: str) -> tuple[bytes | None]:
+        def filled(text: str) -> tuple[list[int] | None, list[float] | None]:
             row = features(text)
-            return (None if row is None else row.tobytes(),)
-        return packed
-
-    sample = (per_text(labelled.filter(chosen), start, "row binary", keep=("doc_id", "lang"))
-              .filter("row is not null").orderBy("doc_id").toPandas())
-    rows = np.array([np.frombuffer(r, "f4") for r in sample["row"]]).reshape(-1, 1 << BIN_BITS)
+            if row is None:
+                return None, None
+            bins = np.flatnonzero(row)
+            return bins, row[bins]
+        return filled
+
+    sample = (per_text(chosen, start, "bins array<short>, shares array<float>", keep=("doc_id", "lang"))
+              .filter("bins is not null").orderBy("doc_id").toPandas())
+    rows = np.zeros((len(sample), 1 << BIN_BITS), "f4")
+    for row, bins, shares in zip(rows, sample["bins"], sample["shares"]):
+        row[bins] = shares
     language = sample["lang"].to_numpy()
     families: dict[str, list[str]] = {}
     for code in sorted(set(language)):
