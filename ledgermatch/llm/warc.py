@@ -147,7 +147,8 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
     """The RECORD rows of the records in ``index``, any selection of what ``write_archives`` gave.
 
     Archives are read in stretches of about READ_BYTES, so a large archive is
-    shared by many tasks.  Digests of full records are taken from the bytes
+    shared by many tasks.  Their number follows the bytes to read, as the index
+    itself is too small to tell.  Digests of full records are taken from the bytes
     read.  With ``payloads=False`` the payload column is null.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,5 +172,6 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                             [pa.array(c, t) for c, t in zip(zip(*records), types)], names=names)
 
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    return (index.select("archive", "offset", "length").repartition("archive", stretch)
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES) or 1
+    return (index.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
             .sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD))
