@@ -1,12 +1,13 @@
-"""Follow-up on open receivables: customer statements and proposals for unapplied payments."""
+"""Follow-up on open receivables: customer statements, applied and unapplied payments, and balances by month."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgermatch.operators import match
-from ledgermatch.schema import TOTAL, TOTAL_DIFFERENCE
+from ledgermatch.schema import MONEY, TOTAL, TOTAL_DIFFERENCE
 from ledgermatch.session import materialize
 
 #: Whole invoice IDs are looked for among the runs of these characters.
@@ -72,3 +73,70 @@ def propose_matches(invoices: DataFrame, payments: DataFrame, quoted: DataFrame
             .when(F.col("same_amount").isNotNull(), "amount").alias("basis"),
         )
     )
+
+
+def receivables_by_month(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per currency and month: opening balance, invoiced, received and closing balance; months without records included.
+
+    Records are summed per month first, so the running balance goes over a few rows per currency.
+    """
+    month = lambda date: F.trunc(date, "month").alias("month")
+    zero = F.lit(0).cast(TOTAL)
+    sums = (invoices.select("currency", month("invoice_date"), F.col("amount").alias("invoiced"), zero.alias("received"))
+            .unionByName(payments.select("currency", month("payment_date"), zero.alias("invoiced"), F.col("amount").alias("received")))
+            .groupBy("currency", "month").agg(F.sum("invoiced").cast(TOTAL).alias("invoiced"), F.sum("received").cast(TOTAL).alias("received")))
+    months = sums.groupBy("currency").agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "currency", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    rows = months.join(sums, ["currency", "month"], "left").select(
+        "currency", "month", *(F.coalesce(c, zero).alias(c) for c in ("invoiced", "received")))
+    so_far = Window.partitionBy("currency").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("invoiced") - F.col("received")).over(so_far).cast(TOTAL_DIFFERENCE)
+    return rows.withColumn("closing", closing).select(
+        "currency", "month", (F.col("closing") - F.col("invoiced") + F.col("received")).cast(TOTAL_DIFFERENCE).alias("opening"),
+        "invoiced", "received", "closing")
+
+
+def apply_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each payment pays: the invoice it quotes, then the customer's oldest open invoices in its currency.
+
+    Only amounts above zero count, and only payments that quote such an
+    invoice.  One row per payment and invoice it pays (``quoted`` tells whether it
+    quotes it); what remains of a payment has a row without an invoice.
+
+    Payments and open invoices of a customer are laid end to end on two lines of
+    money.  Whatever lies side by side belongs together, so one sort per customer
+    and currency finds all shares without comparing every payment with every invoice.
+    """
+    inv = invoices.filter("amount > 0").select("invoice_id", "customer_id", F.col("currency").alias("billed_in"), "due_date",
+                                               F.col("amount").cast(TOTAL).alias("owed"))
+    pay = payments.filter("amount > 0").select("payment_id", "invoice_id", "payment_date", "currency",
+                                               F.col("amount").cast(TOTAL).alias("paid")).join(inv, "invoice_id")
+    up_to = lambda by, order: Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0).cast(TOTAL)
+    # An invoice is settled in the order of its payments in its own currency.
+    same = F.col("currency") == F.col("billed_in")
+    before = F.sum(F.when(same, F.col("paid")).otherwise(zero)).over(up_to(["invoice_id"], ["payment_date", "payment_id"])) - F.col("paid")
+    first = pay.withColumn("applied", F.when(same, F.greatest(zero, F.least("paid", F.col("owed") - before))).otherwise(zero).cast(TOTAL))
+    first = materialize(first, "quoted-invoices-paid")
+    settled = first.groupBy("invoice_id").agg(F.sum("applied").alias("settled"))
+    still_open = (inv.join(settled, "invoice_id", "left").withColumn("rest", F.col("owed") - F.coalesce("settled", zero))
+                  .filter("rest > 0").withColumnRenamed("billed_in", "currency"))
+    surplus = first.withColumn("rest", F.col("paid") - F.col("applied")).filter("rest > 0")
+    group = ["customer_id", "currency"]
+    nobody = F.lit(None).cast("string")
+    ends = (surplus.select(*group, F.sum("rest").over(up_to(group, ["payment_date", "payment_id"])).alias("end"), "payment_id",
+                           nobody.alias("invoice_id"))
+            .unionByName(still_open.select(*group, F.sum("rest").over(up_to(group, ["due_date", "invoice_id"])).alias("end"),
+                                           nobody.alias("payment_id"), "invoice_id"))
+            .groupBy(*group, "end").agg(F.max("payment_id").alias("payment_id"), F.max("invoice_id").alias("invoice_id")))
+    # From the far end back, the last payment and invoice seen are those that lie here.
+    back = Window.partitionBy(*group).orderBy(F.desc("end"))
+    here = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = ends.select(F.last("payment_id", ignorenulls=True).over(here).alias("payment_id"),
+                         F.last("invoice_id", ignorenulls=True).over(here).alias("invoice_id"),
+                         (F.col("end") - F.coalesce(F.lead("end").over(back), F.lit(0))).alias("applied")).filter("payment_id is not null")
+    shares = shares.groupBy("payment_id", "invoice_id").agg(F.sum("applied").alias("applied")).withColumn(
+        "quoted", F.when(F.col("invoice_id").isNotNull(), F.lit(False)))
+    quoted = first.filter("applied > 0").withColumn("quoted", F.lit(True))
+    columns = ("payment_id", "invoice_id", "quoted", F.col("applied").cast(MONEY).alias("applied"))
+    return quoted.select(*columns).unionByName(shares.select(*columns))

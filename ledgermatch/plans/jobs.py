@@ -404,3 +404,20 @@ def merge_uploads_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one ledger of all accepted loads, re-sent records replacing earlier ones, and reconcile it."""
     run = loading.merge_loads(read_landing(spark, data_dir), _store(spark, data_dir))
     return ledger.reconcile_across_loads(run.invoices(), run.payments())
+
+
+def repair_rejected_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rejected upload: its verdict once plain formatting slips are repaired, and how many lines that mended."""
+    return loading.repair_rejected_loads(read_landing(spark, data_dir), _store(spark, data_dir))
+
+
+def receivables_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance, invoiced, received and closing balance per currency and month, over the merged ledger."""
+    run = loading.merge_loads(read_landing(spark, data_dir), _store(spark, data_dir))
+    return receivables.receivables_by_month(run.invoices(), run.payments())
+
+
+def apply_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invoices each payment of the merged ledger pays, its quoted one first, and what remains of it."""
+    run = loading.merge_loads(read_landing(spark, data_dir), _store(spark, data_dir))
+    return receivables.apply_payments(run.invoices(), run.payments())

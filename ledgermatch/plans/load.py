@@ -20,6 +20,7 @@ from ledgermatch.operators import totals
 from ledgermatch.operators.corrections import replaced_loads
 from ledgermatch.operators.ledger import newest_records
 from ledgermatch.operators.lines import INVOICES, PAYMENTS, dataset_files, stored_rows
+from ledgermatch.operators.repair import repaired_landing, repaired_values
 from ledgermatch.operators.verdicts import LoadJudgement, invoice_records, payment_records
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
 from ledgermatch.session import materialize
@@ -30,6 +31,7 @@ LOAD_KIND = "load"
 CURRENT_KIND = "current"
 LEDGER_KIND = "ledger"
 UNREPLACED_KIND = "unreplaced"
+REPAIRED_KIND = "repaired"
 
 #: One row per stored load.  ``stamp`` identifies its source lines; ``sources`` has their figures per dataset.
 MANIFEST = ("load_id bigint, stamp string, invoices string, payments string, "
@@ -196,6 +198,26 @@ def replace_corrected_loads(landing: Landing, store: SnapshotStore) -> DataFrame
         "load_id", "accepted", "replaced_by", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("stored_invoices", "stored_payments")))
 
 
+def repair_rejected_loads(landing: Landing, store: SnapshotStore) -> DataFrame:
+    """Repair plain formatting slips in rejected loads, judge them again and store those that now pass.
+
+    Every repaired value is recorded as written and as repaired.  Loads stored earlier are not touched.
+    """
+    judge = LoadJudgement(landing)
+    judge.freeze_verdicts()
+    rejected = judge.restricted(judge.rejected_loads().select("load_id"))
+    again = LoadJudgement(repaired_landing(rejected))
+    verdicts = again.freeze_verdicts()
+    run_id = store.new_run()
+    store.write(run_id, "repairs", repaired_values(rejected))
+    store.commit(run_id, "repairs")
+    store_loads(again, again.accepted_loads(), store, REPAIRED_KIND)
+    lines = (store.read(run_id, "repairs").select("load_id", "dataset", "file_id", "line_no").distinct()
+             .groupBy("load_id").agg(F.count("*").alias("repaired_lines")))
+    return verdicts.join(lines, "load_id", "left").select(
+        "load_id", "accepted", "reasons", F.coalesce("repaired_lines", F.lit(0)).alias("repaired_lines"))
+
+
 def merge_loads(landing: Landing, store: SnapshotStore) -> StoredRun:
     """Store one ledger of all accepted loads, each record from the newest load that holds it."""
     judge = LoadJudgement(landing)

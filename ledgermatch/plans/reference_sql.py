@@ -460,7 +460,8 @@ SELECT o.load_id, o.payment_id, o.invoice_id AS quoted_id,
 FROM orphans o LEFT JOIN referred r ON r.load_id = o.load_id AND r.quoted_id = o.invoice_id AND r.place = 1
 LEFT JOIN same_amount s ON s.load_id = o.load_id AND s.amount = o.amount AND s.currency = o.currency AND s.place = 1""")
 
-MERGED_LEDGER_SQL = _with("""
+#: The newest record of every invoice and payment ID.
+KEPT = """
 , arrived AS (SELECT load_id, max(received_at) AS at FROM files GROUP BY load_id),
 inv_kept AS (
   SELECT i.* FROM acc_inv i JOIN arrived a USING (load_id)
@@ -469,7 +470,9 @@ inv_kept AS (
 pay_kept AS (
   SELECT p.* FROM acc_pay p JOIN arrived a USING (load_id)
   QUALIFY row_number() OVER (PARTITION BY p.payment_id ORDER BY a.at DESC, p.load_id DESC) = 1
-)
+)"""
+
+MERGED_LEDGER_SQL = _with(KEPT + """
 SELECT coalesce(i.invoice_id, p.invoice_id) AS invoice_id, p.payment_id,
        CASE WHEN i.invoice_id IS NULL THEN 'missing_invoice' WHEN p.payment_id IS NULL THEN 'missing_payment'
             WHEN i.currency <> p.currency THEN 'currency_mismatch' WHEN i.amount <> p.amount THEN 'amount_mismatch'
@@ -520,3 +523,97 @@ SELECT v.load_id, len(v.reasons) = 0 AS accepted, r.replaced_by,
        CASE WHEN r.replaced_by IS NULL THEN (SELECT count(*) FROM acc_inv i WHERE i.load_id = v.load_id) ELSE 0 END AS stored_invoices,
        CASE WHEN r.replaced_by IS NULL THEN (SELECT count(*) FROM acc_pay p WHERE p.load_id = v.load_id) ELSE 0 END AS stored_payments
 FROM verdicts v LEFT JOIN replaced r ON r.load_id = v.load_id""")
+
+RECEIVABLES_SQL = _with(KEPT + """
+, moved AS (
+  SELECT currency, date_trunc('month', invoice_date)::DATE AS month, amount AS invoiced, 0 AS received FROM inv_kept
+  UNION ALL SELECT currency, date_trunc('month', payment_date)::DATE, 0, amount FROM pay_kept
+),
+months AS (
+  SELECT currency, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM moved GROUP BY currency
+),
+sums AS (
+  SELECT m.currency, m.month, coalesce(sum(invoiced), 0)::DECIMAL(22,2) AS invoiced, coalesce(sum(received), 0)::DECIMAL(22,2) AS received
+  FROM months m LEFT JOIN moved v ON v.currency = m.currency AND v.month = m.month GROUP BY m.currency, m.month
+),
+running AS (SELECT *, sum(invoiced - received) OVER (PARTITION BY currency ORDER BY month) AS closing FROM sums)
+SELECT currency, month, (closing - invoiced + received)::DECIMAL(23,2) AS opening, invoiced, received,
+       closing::DECIMAL(23,2) AS closing FROM running""")
+
+APPLIED_PAYMENTS_SQL = _with(KEPT + """
+, owed AS (SELECT * FROM inv_kept WHERE amount > 0),
+given AS (
+  SELECT p.payment_id, p.invoice_id, p.payment_date, p.currency, p.amount, i.customer_id, i.amount AS owed, i.currency = p.currency AS same
+  FROM pay_kept p JOIN owed i ON i.invoice_id = p.invoice_id WHERE p.amount > 0
+),
+quoted AS (
+  SELECT *, CASE WHEN same THEN greatest(0, least(amount, owed - coalesce(sum(CASE WHEN same THEN amount ELSE 0 END) OVER (
+    PARTITION BY invoice_id ORDER BY payment_date, payment_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) ELSE 0 END AS applied
+  FROM given
+),
+surplus AS (
+  SELECT payment_id, customer_id, currency, amount - applied AS rest, sum(amount - applied) OVER (
+    PARTITION BY customer_id, currency ORDER BY payment_date, payment_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM quoted WHERE amount > applied
+),
+unsettled AS (
+  SELECT i.invoice_id, i.customer_id, i.currency, i.due_date, i.amount - coalesce(s.applied, 0) AS rest
+  FROM owed i LEFT JOIN (SELECT invoice_id, sum(applied) AS applied FROM quoted GROUP BY invoice_id) s ON s.invoice_id = i.invoice_id
+),
+still_open AS (
+  SELECT *, sum(rest) OVER (PARTITION BY customer_id, currency ORDER BY due_date, invoice_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM unsettled WHERE rest > 0
+),
+further AS (
+  SELECT s.payment_id, o.invoice_id, least(s.upto, o.upto) - greatest(s.upto - s.rest, o.upto - o.rest) AS applied
+  FROM surplus s JOIN still_open o ON o.customer_id = s.customer_id AND o.currency = s.currency
+    AND least(s.upto, o.upto) > greatest(s.upto - s.rest, o.upto - o.rest)
+)
+SELECT payment_id, invoice_id, true AS quoted, applied::DECIMAL(12,2) AS applied FROM quoted WHERE applied > 0
+UNION ALL SELECT payment_id, invoice_id, false, applied::DECIMAL(12,2) FROM further
+UNION ALL SELECT s.payment_id, NULL, NULL, (s.rest - coalesce(f.applied, 0))::DECIMAL(12,2)
+FROM surplus s LEFT JOIN (SELECT payment_id, sum(applied) AS applied FROM further GROUP BY payment_id) f ON f.payment_id = s.payment_id
+WHERE s.rest > coalesce(f.applied, 0)""")
+
+
+def _plain_amount(x: str) -> str:
+    bare = f"regexp_replace({x}, '^[$€]', '')"
+    return (f"(CASE WHEN regexp_full_match({bare}, '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+([.eE][^,]*)?') "
+            f"THEN replace({bare}, ',', '') ELSE {bare} END)")
+
+
+def _plain_date(x: str) -> str:
+    return (f"regexp_replace(regexp_replace({x}, '^([0-9]{{4}})-([0-9])-', '\\1-0\\2-'), "
+            f"'^([0-9]{{4}}-[0-9]{{2}})-([0-9])$', '\\1-0\\2')")
+
+
+def _mended(amount: str, *dates: str) -> str:
+    return " OR ".join([f"({amount} IS NOT NULL AND {_money(amount)} IS NULL AND {_money(_plain_amount(amount))} IS NOT NULL)",
+                        *(f"({_bad_date(d)} AND NOT {_bad_date(_plain_date(d))})" for d in dates)])
+
+
+#: The verdicts are taken twice: over the tables as they are, then over tables of the same names with repaired fields.
+REPAIRED_LOADS_SQL = f"""
+WITH written AS ({LOAD_VERDICTS_SQL}),
+mended AS (
+  SELECT load_id, count(*) AS repaired_lines FROM (
+    SELECT DISTINCT f.load_id, l.file_id, l.line_no FROM invoice_rows l JOIN source_files f ON f.file_id = l.file_id
+    WHERE f.dataset = 'invoices' AND ({_mended('l.amount', 'l.invoice_date', 'l.due_date')})
+    UNION ALL SELECT DISTINCT f.load_id, l.file_id, l.line_no FROM payment_rows l JOIN source_files f ON f.file_id = l.file_id
+    WHERE f.dataset = 'payments' AND ({_mended('l.amount', 'l.payment_date')}))
+  GROUP BY load_id
+),
+source_files AS (
+  SELECT * REPLACE (translate(regexp_replace(header, '^' || chr(65279), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ;', 'abcdefghijklmnopqrstuvwxyz,') AS header)
+  FROM main.source_files
+),
+invoice_rows AS (
+  SELECT * REPLACE ({_plain_amount('amount')} AS amount, {_plain_date('invoice_date')} AS invoice_date, {_plain_date('due_date')} AS due_date)
+  FROM main.invoice_rows
+),
+payment_rows AS (
+  SELECT * REPLACE ({_plain_amount('amount')} AS amount, {_plain_date('payment_date')} AS payment_date) FROM main.payment_rows
+),
+{LINES}
+SELECT v.load_id, len(v.reasons) = 0 AS accepted, v.reasons, coalesce(m.repaired_lines, 0) AS repaired_lines
+FROM verdicts v JOIN written w ON w.load_id = v.load_id LEFT JOIN mended m ON m.load_id = v.load_id WHERE NOT w.accepted"""

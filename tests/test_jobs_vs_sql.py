@@ -59,6 +59,9 @@ CASES = {
     "payment_method_mix": sql.PAYMENT_METHOD_MIX_SQL,
     "customer_statements": sql.CUSTOMER_STATEMENTS_SQL,
     "propose_matches": sql.PROPOSE_MATCHES_SQL,
+    "repair_rejected_loads": sql.REPAIRED_LOADS_SQL,
+    "receivables_by_month": sql.RECEIVABLES_SQL,
+    "apply_payments": sql.APPLIED_PAYMENTS_SQL,
     "merge_uploads_into_ledger": sql.MERGED_LEDGER_SQL,
 }
 
