@@ -1,8 +1,9 @@
 """Counts the tokens of whole texts with a public tokenizer.
 
 Only lengths leave the Arrow function.  Texts are encoded in batches of about
-equal bytes, so one batch never holds many long texts, and a long text is cut
-where no token can reach across.
+equal bytes, so one batch never holds many long texts.  A long text is cut
+where no token can reach across, and its parts may go into several batches.
+A text without spaces between letters stays whole.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ BATCH_BYTES = 1 << 20
 #: Texts past this many characters are cut at the next safe boundary.
 PIECE_CHARS = 20_000
 
-#: A single space between ASCII letters.  The vocabulary check in ``_sentencepiece`` ensures no token spans it.
-SAFE_SPACE = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+#: A single space between letters of any script.  The checks in ``_sentencepiece`` ensure that no token spans it.
+SAFE_SPACE = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 
 
 def _split(text: str) -> list[str]:
@@ -63,26 +64,30 @@ def _tokenizer_json(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
 def text_lengths(texts: Iterator[str], path: str) -> Iterator[int]:
     """The token count of each text, in order."""
     count, cuttable = (_sentencepiece if path.endswith(".model") else _tokenizer_json)(path)
+    # The parts waiting to be encoded, with the place of their text in ``totals``.
     parts: list[str] = []
     owners: list[int] = []
-    n = held = 0
+    totals: list[int] = []
+    held = 0
 
-    def flush() -> list[int]:
-        totals = [0] * n
+    def encode() -> None:
         for owner, length in zip(owners, count(parts)):
             totals[owner] += length
-        return totals
 
     for text in texts:
+        totals.append(0)
         for part in _split(text) if cuttable else [text]:
             parts.append(part)
-            owners.append(n)
-        n += 1
-        held += len(text)
-        if held >= BATCH_BYTES:
-            yield from flush()
-            parts, owners, n, held = [], [], 0, 0
-    yield from flush()
+            owners.append(len(totals) - 1)
+            held += len(part.encode())
+            if held >= BATCH_BYTES:
+                encode()
+                parts, owners, held = [], [], 0
+        if not parts:
+            yield from totals
+            totals = []
+    encode()
+    yield from totals
 
 
 def count_tokens(documents: DataFrame, path: str) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Key layouts, shared reading of archives and bounded language samples.
+"""Key layouts, licence notices, long texts, shared reading of archives and bounded language samples.
 
 All keys, pages and texts are made up for the tests.
 """
 
 import base64
+import os
+import random
 import textwrap
 
 import numpy as np
+import sentencepiece
 
-from ledgermatch.llm import languages, secrets, warc
+from ledgermatch.llm import languages, licenses, secrets, token_counts, warc
 from ledgermatch.session import materialize
 from test_operators import _der
 
@@ -60,3 +63,25 @@ def test_many_languages_share_one_bounded_sample(spark, monkeypatch):
     model = languages.fit_languages(table, most=600)
     assert len(fitted) > 150 and 400 < max(n for n, _ in fitted) < 800
     assert len(model.families) == len(fitted)
+
+
+def test_every_notice_has_its_own_label(spark):
+    texts = {label: f"Some text before. {text}, and more after it." for label, text in licenses.NOTICES.items()}
+    texts["lgpl"] = texts["lgpl"].replace("Lesser", "Library")
+    table = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {r["doc_id"]: {p["label"] for p in r["places"] if not p["exact"]} for r in licenses.find_licenses(table).collect()}
+    assert found == {i: {label} for i, label in enumerate(texts)}
+
+
+def test_long_texts_of_any_script_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(token_counts, "PIECE_CHARS", 40)
+    monkeypatch.setattr(token_counts, "BATCH_BYTES", 300)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    draw = random.Random(4)
+    scripts = ["abcdeé ", "абвгдежё ", "ابتثجح ", "的一是不了 ", "한국어ﬁﷺ  ", "a1.-\n\t　 "]
+    texts = ["".join(draw.choices(letters, k=draw.choice([0, 5, 50, 3_000]))) for letters in scripts for _ in range(60)]
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    calls, (count, cuttable) = [], token_counts._sentencepiece(path)
+    monkeypatch.setattr(token_counts, "_sentencepiece", lambda _: (lambda parts: calls.append(parts) or count(parts), cuttable))
+    assert list(token_counts.text_lengths(iter(texts), path)) == [len(model.encode(t)) for t in texts]
+    assert cuttable and any("ж" in "".join(parts) and len(parts) < 20 for parts in calls) and len(calls) > 300
