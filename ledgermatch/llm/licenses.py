@@ -9,6 +9,8 @@ neighbours are merged before the span is verified.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -36,6 +38,16 @@ NOTICES = {
                "MPL was not distributed with this file, You can obtain one at",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
            "General Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    "boost": "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+            "held liable for any damages arising from the use of this software",
+    "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+           "this work",
     "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike International License",
     "cc-by": "This work is licensed under a Creative Commons Attribution License",
     "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial License",
@@ -79,14 +91,20 @@ def _creative_label(following: Column) -> Column:
         F.lit("cc-by"), part("commercial| nc", "-nc"), part("deriv| nd", "-nd"), part("alike| sa", "-sa")))
 
 
+def _gnu_label(following: Column) -> Column:
+    """The label of the GNU licence whose name goes on with the words ``following``."""
+    first = F.get(following, F.lit(0))
+    return F.when(first.isin("lesser", "library"), "lgpl").when(first == "affero", "agpl").otherwise("gpl")
+
+
 def find_licenses(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text) with the licence marks found in it.
 
     Returns doc_id, n_words, places (sorted structs of start, end, label, exact
     and score; end exclusive, in words from 0).  ``exact`` places are whole
     phrases; the others are notices with the share of their k-grams found.
-    Creative Commons notices differ in few words, so theirs must name the very
-    licence of the label; ``cc`` stands for those that name none.
+    The notices of Creative Commons and of GNU licences differ in few words, so
+    theirs must name the very licence of the label; ``cc`` stands for those that name none.
     Null and empty texts have no words and no places.  Repeated rows each get a
     result row, and other columns are ignored.
     """
@@ -96,11 +114,14 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     # The templates are the fixed texts above, a few hundred rows.
     rows = word_positions(texts, sizes, first=-1).join(F.broadcast(template_grams(spark)), "gram", "left")
     same = F.slice("words", F.greatest(F.col("pos"), F.lit(0)) + 1, F.size("tokens")) == F.col("tokens")
-    # Where "commons" stands in the k-gram; the words after it tell the licence.
-    commons = F.array_position("tokens", "commons").cast("int")
-    named = F.when(F.col("label").startswith("cc") & ~F.col("exact"), (commons > 0) & (
-        _creative_label(F.slice("words", F.greatest(F.col("pos"), F.lit(0)) + commons + 1, 8)) == F.col("label"))
-    ).otherwise(True)
+    # Whether a k-gram holds the word before the licence's name, and the words after it tell that licence.
+    def names(word: str, label_of: Callable[[Column], Column]) -> Column:
+        at = F.array_position("tokens", word).cast("int")
+        following = F.slice("words", F.greatest(F.col("pos"), F.lit(0)) + at + 1, 8)
+        return (at > 0) & (label_of(following) == F.col("label"))
+
+    named = (F.when(F.col("exact"), True).when(F.col("label").rlike("^cc(-|$)"), names("commons", _creative_label))
+             .when(F.col("label").isin("gpl", "lgpl", "agpl"), names("gnu", _gnu_label)).otherwise(True))
     votes = rows.filter((F.col("pos") == -1) | same).select(
         "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), "template", "label", "exact", "n_grams",
         "offset", "pos", F.size("tokens").alias("size"), (F.col("pos") - F.col("offset")).alias("diagonal"),
