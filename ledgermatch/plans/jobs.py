@@ -8,10 +8,12 @@ new snapshot and publishes it through the snapshot commit log.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.operators import ledger, match, receivables, report, totals, validate
+from ledgermatch.operators import forecast, ledger, match, receivables, report, totals, validate
 from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement, check_headers as header_checks
 from ledgermatch.plans import exports, sketches
@@ -421,3 +423,9 @@ def apply_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which invoices each payment of the merged ledger pays, its quoted one first, and what remains of it."""
     run = loading.merge_loads(read_landing(spark, data_dir), _store(spark, data_dir))
     return receivables.apply_payments(run.invoices(), run.payments())
+
+
+def predict_payments(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 9, 30)) -> DataFrame:
+    """Per invoice of the merged ledger open on ``day``: how likely it is paid within 30 days, and whether it was."""
+    run = loading.merge_loads(read_landing(spark, data_dir), _store(spark, data_dir))
+    return forecast.predict_payments(run.invoices(), run.payments(), day)

@@ -617,3 +617,10 @@ payment_rows AS (
 {LINES}
 SELECT v.load_id, len(v.reasons) = 0 AS accepted, v.reasons, coalesce(m.repaired_lines, 0) AS repaired_lines
 FROM verdicts v JOIN written w ON w.load_id = v.load_id LEFT JOIN mended m ON m.load_id = v.load_id WHERE NOT w.accepted"""
+
+OPEN_INVOICES_SQL = _with(KEPT + """
+SELECT invoice_id, customer_id, amount, currency,
+       EXISTS (SELECT 1 FROM pay_kept p WHERE p.invoice_id = i.invoice_id
+               AND p.payment_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-30') AS paid
+FROM inv_kept i WHERE invoice_date <= DATE '2025-09-30'
+  AND NOT EXISTS (SELECT 1 FROM pay_kept p WHERE p.invoice_id = i.invoice_id AND p.payment_date <= DATE '2025-09-30')""")
