@@ -5,7 +5,7 @@ stand cuckoo filters, sharded by the line's hash, of the lines that two or more
 documents hold.  Most lines of a corpus are held once, and the filter settles
 those alone; only probable repeats are looked up in the exact counts.  A cuckoo
 filter can forget an entry, so deleting documents brings back the lines that
-only they repeated.
+only they repeated.  Adding or deleting documents counts only their own lines again.
 """
 
 from __future__ import annotations
@@ -95,13 +95,15 @@ class LineIndex(NamedTuple):
 
     references: (doc_id, text_hash, at, key, check), one row per comparable line, ``at`` its place in the text;
     repeated: (key, check, n_lines, first_doc), exact counts of the lines that two or more documents hold;
-    filters: (shard, tables), cuckoo filters of the repeated lines; n_shards: how many shards there are.
+    filters: (shard, tables), cuckoo filters of the repeated lines; n_shards: how many shards there are;
+    n_references: how many references there are.
     """
 
     references: DataFrame
     repeated: DataFrame
     filters: DataFrame
     n_shards: int
+    n_references: int
 
 
 def _lines(text: Column) -> Column:
@@ -131,62 +133,94 @@ def _update_filter(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
     left = changes["key"][changes["change"] > 0].to_numpy()
     for table in tables:
         left = table.add(left)
-    while len(left):  # a full shard grows by another table
-        tables.append(CuckooFilter.sized(len(left)))
+    while len(left):  # a full shard grows by another table, twice as large, so that it never has many
+        tables.append(CuckooFilter.sized(max(len(left), int(1.6 * tables[-1].table.size) if tables else 0)))
         left = tables[-1].add(left)
     shard = (old if len(old) else changes)["shard"].iloc[0]
     return pd.DataFrame({"shard": [shard], "tables": [[t.table.tobytes() for t in tables]]})
 
 
-def _revised(references: DataFrame, index: LineIndex | None, n_shards: int) -> LineIndex:
-    """The index of ``references``, its filters brought up to date from those of ``index``."""
-    repeated = materialize(
-        references.groupBy(*KEY).agg(F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc"),
-                                     F.max("doc_id").alias("last_doc"))
-        .filter("first_doc < last_doc").drop("last_doc"), "repeated-lines")
-    spark = references.sparkSession
-    change = lambda lines, by: lines.select("key", F.lit(by).alias("change"), _shard(n_shards).alias("shard"))
-    if index is None:
-        filters, changes = spark.createDataFrame([], FILTERS), change(repeated, 1)
-    else:
-        gone = materialize(change(index.repeated.join(repeated, KEY, "left_anti"), -1), "lines-to-forget")
-        # With several tables, a key could take another line's entry out of the wrong one: such shards are made anew.
-        anew = materialize(index.filters.filter(F.size("tables") > 1).select("shard").join(gone, "shard", "left_semi"),
-                           "shards-to-remake")
-        filters = index.filters.join(anew, "shard", "left_anti")
-        changes = (change(repeated.join(index.repeated, KEY, "left_anti"), 1).unionByName(gone)
-                   .join(anew, "shard", "left_anti").select("key", "change", "shard")
-                   .unionByName(change(repeated, 1).join(anew, "shard", "left_semi").select("key", "change", "shard")))
-    filters = (filters.groupBy("shard").cogroup(changes.groupBy("shard"))
-               .applyInPandas(_update_filter, FILTERS))
-    return LineIndex(references, repeated, materialize(filters, "line-filters"), n_shards)
+def _repeated(references: DataFrame) -> DataFrame:
+    """The exact counts of those lines that two or more documents hold."""
+    return (references.groupBy(*KEY).agg(F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc"),
+                                         F.max("doc_id").alias("last_doc"))
+            .filter("first_doc < last_doc").drop("last_doc"))
+
+
+def _changes(lines: DataFrame, by: int, n_shards: int) -> DataFrame:
+    return lines.select("key", F.lit(by).alias("change"), _shard(n_shards).alias("shard"))
+
+
+def _updated(filters: DataFrame, changes: DataFrame) -> DataFrame:
+    return materialize(filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update_filter, FILTERS),
+                       "line-filters")
+
+
+def _new_filters(repeated: DataFrame, n_shards: int) -> DataFrame:
+    return _updated(repeated.sparkSession.createDataFrame([], FILTERS), _changes(repeated, 1, n_shards))
+
+
+def _recounted(index: LineIndex, references: DataFrame, n_references: int, changed: DataFrame) -> LineIndex:
+    """``index`` over other ``references``, which differ in the lines of ``changed`` only: just those are counted again."""
+    touched = materialize(changed.select(*KEY).distinct(), "touched-lines")
+    counts = materialize(_repeated(references.join(touched, KEY, "left_semi")), "touched-counts")
+    before = materialize(index.repeated.join(touched, KEY, "left_semi"), "earlier-counts")
+    repeated = materialize(index.repeated.join(touched, KEY, "left_anti").unionByName(counts), "repeated-lines")
+    needed = math.ceil(n_references / SHARD_LINES)
+    if needed > index.n_shards:
+        # Every key changes its shard, so the filters are made anew; twice the shards, at least, keep that rare.
+        n_shards = max(needed, 2 * index.n_shards)
+        return LineIndex(references, repeated, _new_filters(repeated, n_shards), n_shards, n_references)
+    gone = materialize(_changes(before.join(counts, KEY, "left_anti"), -1, index.n_shards), "lines-to-forget")
+    # With several tables, a key could take another line's entry out of the wrong one: such shards are made anew.
+    anew = materialize(index.filters.filter(F.size("tables") > 1).select("shard").join(gone, "shard", "left_semi"),
+                       "shards-to-remake")
+    changes = (_changes(counts.join(before, KEY, "left_anti"), 1, index.n_shards).unionByName(gone)
+               .join(anew, "shard", "left_anti").select("key", "change", "shard")
+               .unionByName(_changes(repeated, 1, index.n_shards).join(anew, "shard", "left_semi")
+                            .select("key", "change", "shard")))
+    filters = _updated(index.filters.join(anew, "shard", "left_anti"), changes)
+    return LineIndex(references, repeated, filters, index.n_shards, n_references)
 
 
 def build_index(documents: DataFrame) -> LineIndex:
     """The index of ``documents`` alone."""
     references = materialize(line_references(documents), "line-references")
-    return _revised(references, None, max(1, math.ceil(references.count() / SHARD_LINES)))
+    n_references = references.count()
+    n_shards = max(1, math.ceil(n_references / SHARD_LINES))
+    repeated = materialize(_repeated(references), "repeated-lines")
+    return LineIndex(references, repeated, _new_filters(repeated, n_shards), n_shards, n_references)
 
 
 def add_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
-    """``index`` with more documents; their ids must be new."""
-    references = materialize(index.references.unionByName(line_references(documents)), "line-references")
-    needed = math.ceil(references.count() / SHARD_LINES)
-    if needed > index.n_shards:
-        # Every key changes its shard, so the filters are made anew; twice the shards, at least, keep that rare.
-        return _revised(references, None, max(needed, 2 * index.n_shards))
-    return _revised(references, index, index.n_shards)
+    """``index`` with more documents; their ids must be new.
+
+    Their references are stored beside the earlier ones, which stay in their files.
+    """
+    added = materialize(line_references(documents), "line-references")
+    return _recounted(index, index.references.unionByName(added), index.n_references + added.count(), added)
 
 
 def remove_documents(index: LineIndex, ids: DataFrame) -> LineIndex:
-    """``index`` as if the documents in ``ids`` (doc_id) had never been added."""
-    return _revised(materialize(index.references.join(ids, "doc_id", "left_anti"), "line-references"),
-                    index, index.n_shards)
+    """``index`` as if the documents in ``ids`` (doc_id) had never been added.
+
+    Their references are skipped from now on; :func:`compact_index` takes them out of the files.
+    """
+    ids = materialize(ids.select("doc_id").distinct(), "removed-documents")
+    gone = materialize(index.references.join(ids, "doc_id", "left_semi"), "removed-references")
+    left = index.references.join(ids, "doc_id", "left_anti").select(index.references.columns)
+    return _recounted(index, left, index.n_references - gone.count(), gone)
+
+
+def compact_index(index: LineIndex) -> LineIndex:
+    """``index`` with its references in one table again, worth its cost after many additions or removals."""
+    return index._replace(references=materialize(index.references, "line-references"))
 
 
-def probable_repeats(index: LineIndex) -> DataFrame:
-    """The references that the filters hold: all repeated lines and a few others."""
-    columns = index.references.columns
+def probable_repeats(index: LineIndex, references: DataFrame | None = None) -> DataFrame:
+    """Those of the index's references, or of ``references``, that the filters hold: all repeated lines and a few others."""
+    references = index.references if references is None else references
+    columns = references.columns
 
     def probe(lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
         held = np.zeros(len(lines), bool)
@@ -196,13 +230,13 @@ def probable_repeats(index: LineIndex) -> DataFrame:
 
     # Stored first, so that Spark knows how few they are and need not shuffle all references to tell them apart.
     hot = materialize(index.repeated.filter(F.col("n_lines") > HOT_LINES).select(*KEY), "frequent-lines")
-    others = index.references.join(hot, KEY, "left_anti").select(columns).withColumn("shard", _shard(index.n_shards))
+    others = references.join(hot, KEY, "left_anti").select(columns).withColumn("shard", _shard(index.n_shards))
     return (others.groupBy("shard").cogroup(index.filters.groupBy("shard"))
-            .applyInPandas(probe, index.references.schema)
-            .unionByName(index.references.join(hot, KEY, "left_semi").select(columns)))
+            .applyInPandas(probe, references.schema)
+            .unionByName(references.join(hot, KEY, "left_semi").select(columns)))
 
 
-def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, index: LineIndex, references: DataFrame | None = None) -> DataFrame:
     """``documents`` (doc_id, text and any other columns) without the lines that an earlier document holds.
 
     Lines are compared without the white space around them and with A-Z in
@@ -211,9 +245,10 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     there.  Adds n_lines (before) and n_dropped.  A null text counts as one
     empty line and becomes empty.  Rows without an id keep all lines; rows
     repeated under one id do not count against each other.  All documents must
-    be in the index.
+    be in the index.  To clean only a few of its documents, give their
+    :func:`line_references` too: then no others are read.
     """
-    dropped = (probable_repeats(index).join(index.repeated, KEY).filter("doc_id > first_doc")
+    dropped = (probable_repeats(index, references).join(index.repeated, KEY).filter("doc_id > first_doc")
                .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("drop")))
     added = StructType([StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     schema = StructType(documents.schema.fields + added.fields)

@@ -5,6 +5,7 @@ All texts, keys and tokens are made up for the tests.
 
 import base64
 import json
+import random
 import textwrap
 
 import numpy as np
@@ -116,14 +117,38 @@ def test_removal_spares_other_lines_of_a_grown_shard(spark):
     small, large = line_dedup.CuckooFilter.sized(4), line_dedup.CuckooFilter.sized(1000)
     small.add(np.array([stays]))
     large.add(np.array([goes]))
-    rows = [(d, 0, 0, key, key) for key in (stays, goes) for d in (1, 2)]
+    rows = [(d, 0, 0, key, key) for key, docs in ((stays, (1, 2)), (goes, (3, 4))) for d in docs]
     references = spark.createDataFrame(rows, "doc_id long, text_hash long, at int, key long, check long")
-    repeated = spark.createDataFrame([(k, k, 2, 1) for k in (stays, goes)],
+    repeated = spark.createDataFrame([(stays, stays, 2, 1), (goes, goes, 2, 3)],
                                      "key long, check long, n_lines long, first_doc long")
     filters = spark.createDataFrame([(0, [bytearray(t.table.tobytes()) for t in (small, large)])], line_dedup.FILTERS)
-    index = line_dedup.LineIndex(references, repeated, filters, 1)
-    left = line_dedup._revised(references.filter(f"key = {stays} or doc_id = 1"), index, 1)
+    index = line_dedup.LineIndex(references, repeated, filters, 1, 4)
+    left = line_dedup.remove_documents(index, spark.createDataFrame([(4,)], "doc_id long"))
     assert stays in {r["key"] for r in line_dedup.probable_repeats(left).collect()}
+    assert [r["key"] for r in left.repeated.collect()] == [stays]
+
+
+def test_a_changed_index_equals_a_new_one(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 100)
+    draw = random.Random(5)
+    texts = {i: "\n".join(f"line number {draw.randint(1, 200)}" for _ in range(draw.randint(0, 12))) for i in range(90)}
+    frame = lambda ids: spark.createDataFrame([(i, texts[i]) for i in ids], DOCS)
+    index, held = line_dedup.build_index(frame(range(30, 60))), set(range(30, 60))
+    for added, removed in ((range(0, 10), (31, 35, 58)), (range(60, 90), (0, 1, 2, 77)), ((31, 77), (40,))):
+        files = set(index.references.inputFiles())
+        index = line_dedup.add_documents(index, frame(added))
+        assert files < set(index.references.inputFiles())
+        index = line_dedup.remove_documents(index, spark.createDataFrame([(i,) for i in removed], "doc_id long"))
+        held = (held | set(added)) - set(removed)
+        fresh = line_dedup.build_index(frame(sorted(held)))
+        assert sorted(index.repeated.collect()) == sorted(fresh.repeated.collect())
+        assert index.n_references == index.references.count() == fresh.n_references
+    rows = lambda found: sorted(tuple(r) for r in found.collect())
+    whole = rows(line_dedup.drop_repeated_lines(frame(sorted(held)), fresh))
+    assert rows(line_dedup.drop_repeated_lines(frame(sorted(held)), line_dedup.compact_index(index))) == whole
+    few = frame([31, 60, 77])
+    assert rows(line_dedup.drop_repeated_lines(few, index, line_dedup.line_references(few))) == [
+        r for r in whole if r[0] in (31, 60, 77)]
 
 
 def test_selected_records_are_read_by_range(spark, tmp_path):
