@@ -23,7 +23,7 @@ from ledgermatch.operators.lines import INVOICES, PAYMENTS, dataset_files, store
 from ledgermatch.operators.repair import repaired_landing, repaired_values
 from ledgermatch.operators.verdicts import LoadJudgement, invoice_records, payment_records
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
-from ledgermatch.session import materialize
+from ledgermatch.session import materialize, passing_frames
 from ledgermatch.sources.landing import Landing
 from ledgermatch.sources.snapshots import SnapshotStore
 
@@ -90,6 +90,7 @@ def _commit(store: SnapshotStore, run_id: str, kind: str, manifest: DataFrame) -
     return StoredRun(store, run_id)
 
 
+@passing_frames()
 def store_loads(judge: LoadJudgement, loads: DataFrame, store: SnapshotStore, kind: str) -> StoredRun:
     """Make ``loads`` (load_id) the stored ones of ``kind``, writing only those whose lines are not stored yet.
 
@@ -168,6 +169,7 @@ def current_load(files: DataFrame, accepted: DataFrame) -> DataFrame:
     ).filter(F.col("load_id").isNotNull())
 
 
+@passing_frames()
 def reload_tables(landing: Landing, store: SnapshotStore) -> StoredRun:
     """Full refresh: the stored tables become the newest accepted load.
 
@@ -218,6 +220,7 @@ def repair_rejected_loads(landing: Landing, store: SnapshotStore) -> DataFrame:
         "load_id", "accepted", "reasons", F.coalesce("repaired_lines", F.lit(0)).alias("repaired_lines"))
 
 
+@passing_frames()
 def merge_loads(landing: Landing, store: SnapshotStore) -> StoredRun:
     """Store one ledger of all accepted loads, each record from the newest load that holds it."""
     judge = LoadJudgement(landing)
@@ -234,6 +237,7 @@ def merge_loads(landing: Landing, store: SnapshotStore) -> StoredRun:
         nothing("sources", MANIFEST.split("sources ")[1])))
 
 
+@passing_frames()
 def replace_payments(run: StoredRun, payments: DataFrame) -> StoredRun:
     """Publish ``run`` with corrected ``payments`` as the newest load run.
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -62,17 +65,42 @@ def state_root(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(work_root(spark), "ledgermatch", digest)
 
 
-def materialize(df, label: str):
+#: What the surrounding blocks of :func:`passing_frames` have to delete, the innermost last.
+_blocks: ContextVar[tuple[list, ...]] = ContextVar("passing_frames", default=())
+
+
+@contextmanager
+def passing_frames() -> Iterator[None]:
+    """Deletes at the end of the block, or of the function it decorates, what :func:`materialize` wrote in it.
+
+    For jobs whose result is stored by then.  Frames written with ``keep`` stay, unless a block further out ends.
+    """
+    made: list = []
+    token = _blocks.set((*_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, label: str, keep: bool = False):
     """Write ``df`` as a parquet table under the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, and the written files give the
     planner real size statistics, so a small result is broadcast to later
     joins while a large one is joined by shuffle; the choice is Spark's,
-    made against its broadcast threshold.
+    made against its broadcast threshold.  The files stay until the innermost
+    block of :func:`passing_frames` ends, or with ``keep`` the one around it.
     """
     import uuid
 
     spark = df.sparkSession
     path = os.path.join(work_root(spark), "ledgermatch", "frames", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    blocks = _blocks.get()[:-1] if keep else _blocks.get()
+    if blocks:
+        blocks[-1].append((spark, path))
     return spark.read.schema(df.schema).parquet(path)

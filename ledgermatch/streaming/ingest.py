@@ -36,6 +36,7 @@ from ledgermatch.operators import match, report, totals
 from ledgermatch.operators.lines import INVOICES, PAYMENTS
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
+from ledgermatch.session import passing_frames
 from ledgermatch.sources.landing import table_schema
 from ledgermatch.streaming.staging import ALL_COLUMNS, KINDS, Staging, read_or_empty
 
@@ -87,6 +88,7 @@ class LandingStream:
         return read_or_empty(self.spark, path, schema)
 
     # -- one micro-batch ----------------------------------------------------
+    @passing_frames()
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
