@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.session import materialize
 from ledgermatch.sources.landing import (
     FILE_COLUMNS,
     INVOICE_ROW_COLUMNS,
@@ -64,7 +65,7 @@ class Staging:
 
     def landing(self, loads: DataFrame) -> Landing:
         """The staged landing tables cut down to ``loads``; only the partitions of their files are read."""
-        files = self.files(loads)
+        files = materialize(self.files(loads), "staged-files")
         buckets, ids = self.buckets_of(files), files.select("file_id")
         lines = lambda kind: self.rows(kind, buckets).drop("bucket").join(ids, "file_id", "left_semi")
         return Landing(files=files.drop("bucket"), invoice_rows=lines("invoices"), payment_rows=lines("payments"))

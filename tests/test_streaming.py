@@ -75,3 +75,27 @@ def test_late_payments_replace_earlier_exceptions(spark):
     third = LandingStream(spark, root)
     third.run_available(sources)
     assert found(third) == {stray}
+
+
+def test_a_batch_is_not_held_in_memory_and_counts_once_when_replayed(spark):
+    held = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    during = []
+
+    class Watched(LandingStream):
+        def _advance(self, touched, batch_id):
+            during.append(held())
+            super()._advance(touched, batch_id)
+
+    parts = [spark.createDataFrame(rows, schema).withColumn("kind", F.lit(kind)) for kind, rows, schema in (
+        ("files", upload(3), FILES), ("invoices", [billed(6, 2, "lathe"), billed(6, 3, "anvil")], INVOICE_ROWS),
+        ("payments", [paid(7, 2, "t1", "lathe")], PAYMENT_ROWS))]
+    batch = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    stream = Watched(spark, tempfile.mkdtemp(prefix="ledgermatch-stream-"))
+    before = held()
+    for _ in range(2):
+        stream.process_batch(batch, 0)
+        stream.finish()
+        assert {(r["dataset"], r["source_rows"], r["database_rows"]) for r in stream.controls().collect()} == {
+            ("invoices", 2, 2), ("payments", 1, 1)}
+        assert [r["invoice_id"] for r in stream.exceptions().collect()] == ["anvil"]
+    assert during == [before, before]
