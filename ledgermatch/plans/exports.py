@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.csvtext import csv_line
 from ledgermatch.functions.ranks import report_rank
 from ledgermatch.schema import EXPECTED_HEADERS, EXPORT_FIELDS, INVOICE_FIELDS, PAYMENT_FIELDS
+from ledgermatch.session import materialize, passing_frames
 
 EXPORT_HEADER = ",".join(EXPORT_FIELDS)
 
@@ -25,6 +26,7 @@ def results_to_csv_lines(details: DataFrame) -> DataFrame:
     return details.select("load_id", "invoice_id", "payment_id", csv_line(details, EXPORT_FIELDS).alias("csv_line"))
 
 
+@passing_frames()
 def write_per_load(loads: DataFrame, lines: DataFrame, header: str, order: list[Column], path: str) -> None:
     """Write one CSV document per load under ``path``.
 
@@ -36,6 +38,8 @@ def write_per_load(loads: DataFrame, lines: DataFrame, header: str, order: list[
         "load_id", F.lit(1).alias("_part"), *[c.alias(n) for c, n in zip(order, sort_names)],
         F.col("csv_line").alias("value"),
     )
+    # Range partitioning reads its input twice, first for the bounds; the lines are made only once.
+    data = materialize(data, "csv-lines")
     heads = loads.select(
         "load_id", F.lit(0).alias("_part"),
         *[F.lit(None).cast(data.schema[n].dataType).alias(n) for n in sort_names],

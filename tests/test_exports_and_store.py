@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import billed, landing, paid, upload
 from ledgermatch.operators.match import exceptions
@@ -103,3 +104,17 @@ def test_missing_input_names_the_path(spark):
     from ledgermatch.sources.landing import read_landing
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_landing(spark, "/nowhere/landing").files.count()
+
+
+def test_exported_lines_are_made_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def line(load_id):
+        made.add(1)
+        return f"made-up line of {load_id}"
+
+    loads = spark.range(20).withColumnRenamed("id", "load_id")
+    exports.write_per_load(loads, loads.withColumn("csv_line", line("load_id")), "header", [F.col("csv_line")], str(tmp_path / "out"))
+    assert made.value == 20
+    assert spark.read.text(str(tmp_path / "out")).count() == 40
