@@ -6,7 +6,7 @@ import pytest
 
 from builders import billed, landing, paid, upload
 from ledgermatch.plans.load import merge_loads, reload_tables
-from ledgermatch.session import materialize, passing_frames, work_root
+from ledgermatch.session import SCAN_BYTES, bound_scans, materialize, passing_frames, work_root
 from ledgermatch.sources.snapshots import SnapshotStore
 
 
@@ -39,3 +39,14 @@ def test_storing_a_ledger_leaves_no_frames(spark, tmp_path, store_ledger):
     run = store_ledger(uploads, SnapshotStore(spark, str(tmp_path)))
     assert (run.invoices().count(), run.payments().count()) == (1, 1)
     assert _frames(spark) == before
+
+
+def test_scans_are_bounded_and_lower_limits_stay(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    try:
+        for given, bounded in (("128m", str(SCAN_BYTES)), ("4096", "4096")):
+            spark.conf.set(name, given)
+            bound_scans(spark)
+            assert spark.conf.get(name) == bounded
+    finally:
+        spark.conf.unset(name)
