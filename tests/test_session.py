@@ -6,7 +6,7 @@ import pytest
 
 from builders import billed, landing, paid, upload
 from ledgermatch.plans.load import merge_loads, reload_tables
-from ledgermatch.session import SCAN_BYTES, bound_scans, materialize, passing_frames, work_root
+from ledgermatch.session import SCAN_BYTES, SHUFFLE_BYTES, bound_scans, bound_shuffles, materialize, passing_frames, work_root
 from ledgermatch.sources.snapshots import SnapshotStore
 
 
@@ -50,3 +50,22 @@ def test_scans_are_bounded_and_lower_limits_stay(spark):
             assert spark.conf.get(name) == bounded
     finally:
         spark.conf.unset(name)
+
+
+def test_shuffles_start_with_more_partitions_for_larger_tables(spark, tmp_path):
+    size, parts = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    (tmp_path / "rows.parquet").mkdir()
+    with open(tmp_path / "rows.parquet" / "part", "wb") as large:
+        large.truncate(100 * SHUFFLE_BYTES)
+    try:
+        bound_shuffles(spark, str(tmp_path / "absent.parquet"))
+        assert spark.conf.get(size) == str(SHUFFLE_BYTES) and spark.conf.get(parts, None) is None
+        bound_shuffles(spark, str(tmp_path / "rows.parquet*"))
+        assert spark.conf.get(parts) == "200"
+        spark.conf.set(parts, "300")
+        spark.conf.set(size, "4096")
+        bound_shuffles(spark, str(tmp_path / "rows.parquet"))
+        assert (spark.conf.get(parts), spark.conf.get(size)) == ("300", "4096")
+    finally:
+        spark.conf.unset(size)
+        spark.conf.unset(parts)
