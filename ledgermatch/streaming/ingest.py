@@ -35,7 +35,7 @@ from pyspark.sql.window import Window
 from ledgermatch.operators import match, report, totals
 from ledgermatch.operators.verdicts import LoadJudgement
 from ledgermatch.schema import INVOICE_RECORD_SCHEMA, PAYMENT_RECORD_SCHEMA
-from ledgermatch.session import materialize, passing_frames
+from ledgermatch.session import bound_scans, bound_shuffles, materialize, passing_frames
 from ledgermatch.sources.landing import table_schema
 from ledgermatch.streaming.staging import ALL_COLUMNS, KINDS, Staging, read_or_empty
 
@@ -205,6 +205,8 @@ class LandingStream:
     # -- running --------------------------------------------------------------
     def run_available(self, sources: dict[str, str], max_files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop; resumes from saved progress."""
+        bound_scans(self.spark)
+        bound_shuffles(self.spark, *sources.values())
         query = (
             tagged_stream(self.spark, sources, max_files_per_trigger)
             .writeStream.trigger(availableNow=True)
