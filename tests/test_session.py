@@ -69,3 +69,16 @@ def test_shuffles_start_with_more_partitions_for_larger_tables(spark, tmp_path):
     finally:
         spark.conf.unset(size)
         spark.conf.unset(parts)
+
+
+def test_skewed_partitions_are_split_early_and_lower_limits_stay(spark, tmp_path):
+    size, factor = (f"spark.sql.adaptive.skewJoin.skewedPartition{name}" for name in ("ThresholdInBytes", "Factor"))
+    try:
+        for given, bounded in (("256m", "5"), (str(2 * SHUFFLE_BYTES), "2")), (("1k", "1.5"), ("1k", "1.5")):
+            spark.conf.set(size, given[0])
+            spark.conf.set(factor, given[1])
+            bound_shuffles(spark, str(tmp_path / "absent.parquet"))
+            assert (spark.conf.get(size), spark.conf.get(factor)) == bounded
+    finally:
+        spark.conf.unset(size)
+        spark.conf.unset(factor)
