@@ -52,6 +52,14 @@ def test_scans_are_bounded_and_lower_limits_stay(spark):
         spark.conf.unset(name)
 
 
+def test_a_task_scans_many_small_files(spark, tmp_path):
+    for i in range(1000):
+        (tmp_path / f"{i}.txt").write_text("x")
+    bound_scans(spark)
+    lines = spark.read.text(str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= 64 and lines.count() == 1000
+
+
 def test_shuffles_start_with_more_partitions_for_larger_tables(spark, tmp_path):
     size, parts = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     (tmp_path / "rows.parquet").mkdir()
